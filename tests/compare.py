@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 TABLES = ["transactions", "score_requests", "model_runs", "holdout_scores"]
@@ -30,11 +32,15 @@ def _norm(v):
         if math.isnan(v):
             return None
         return v
+    if isinstance(v, (list, tuple, np.ndarray)):
+        return tuple(_norm(x) for x in list(v))
     if hasattr(v, "item") and not isinstance(v, (str, bytes)):
         try:
             return _norm(v.item())
         except (ValueError, AttributeError):
             pass
+    if isinstance(v, datetime.date) and not isinstance(v, datetime.datetime):
+        return datetime.datetime.combine(v, datetime.time())
     if isinstance(v, pd.Timestamp):
         return v.to_pydatetime().replace(tzinfo=None)
     if isinstance(v, (list, tuple)):

@@ -102,5 +102,5 @@ def test_constant_column_correlation_is_null(spark):
 def test_histogram_constant_column_widens(spark):
     df = spark.createDataFrame([(3.0,), (3.0,)], "x double")
     rows = profile.histogram(df, ["x"], bins=4).orderBy("bin").collect()
-    assert [r.count for r in rows] == [0, 0, 2, 0]
+    assert [r["count"] for r in rows] == [0, 0, 2, 0]
     assert rows[0].lower == 2.5 and math.isclose(rows[-1].upper, 3.5)
