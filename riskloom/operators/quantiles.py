@@ -115,3 +115,26 @@ def unpivot_numeric(df: DataFrame, columns: list[str], keys: list[str] | None =
     return (df.select(*keys, F.inline(entries))
             .select(*keys, F.col("k").alias(name_col),
                     F.when(~F.isnan("v"), F.col("v")).alias(value_col)))
+
+
+def prefix_sums(rows: DataFrame, keys: list[str], order_col: str, sum_cols: list[str],
+                buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """Add ``below_<c>``: the sum of ``c`` over rows of the same key with a smaller ``order_col``.
+
+    ``rows`` should hold one row per (keys, order value).  The running sums
+    are computed per approximate-quantile bucket (window partitions of about
+    1/buckets of a key) plus broadcast bucket offsets, so a key holding most
+    of the rows is still spread over many tasks.
+    """
+    grid = [i / buckets for i in range(1, buckets)]
+    splits = rows.groupBy(*keys).agg(F.percentile_approx(order_col, grid, 10 * buckets).alias("_splits"))
+    placed = (rows.join(F.broadcast(splits), keys)
+              .withColumn("_b", _bucket_index(F.col("_splits"), F.col(order_col), len(grid))).drop("_splits"))
+    sizes = placed.groupBy(*keys, "_b").agg(*[F.sum(c).alias(f"_t_{c}") for c in sum_cols])
+    before = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(*keys, "_b", *[F.coalesce(F.sum(f"_t_{c}").over(before), F.lit(0)).alias(f"_o_{c}")
+                                          for c in sum_cols])
+    inside = Window.partitionBy(*keys, "_b").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
+    out = placed.join(F.broadcast(offsets), keys + ["_b"])
+    return out.select(*rows.columns, *[(F.col(f"_o_{c}") + F.coalesce(F.sum(c).over(inside), F.lit(0)))
+                                       .alias(f"below_{c}") for c in sum_cols])

@@ -35,7 +35,7 @@ def dedupe_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.dedupe_transactions(inputs.raw_transactions(spark, data_dir))
 
 
-_TIE_BREAK = ", ".join(f'"{c}" ASC NULLS LAST' for c in TRANSACTION_COLUMNS
+_TIE_BREAK = ", ".join(f'"{c}" DESC NULLS LAST' for c in TRANSACTION_COLUMNS
                        if c not in ("TransactionId", "Amount", "Value"))
 DEDUPE_TRANSACTIONS_SQL = f"""
 SELECT {_ALL_COLS} FROM (
