@@ -33,3 +33,13 @@ def read_batches(spark: SparkSession, root: str, schema) -> DataFrame:
     if not _exists(spark, root):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(root)
+
+
+def stream_source(spark: SparkSession, path: str) -> tuple[str, dict]:
+    """(folder, options) to stream ``path``: a folder of files, or one file picked by a glob filter."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(p) and fs.getFileStatus(p).isFile():
+        return str(p.getParent().toString()), {"pathGlobFilter": p.getName()}
+    return path, {}
