@@ -33,8 +33,7 @@ def parse_event_time(c: str | Column) -> Column:
     spaces, other layouts, impossible dates) reads as NULL.  No zone shift.
     """
     c = _col(c)
-    canonical = F.concat(F.regexp_extract(c, EVENT_TIME_PATTERN, 1), F.lit(" "),
-                         F.regexp_extract(c, EVENT_TIME_PATTERN, 2))
+    canonical = F.regexp_replace(c, EVENT_TIME_PATTERN, "$1 $2")
     return F.when(c.rlike(EVENT_TIME_PATTERN), canonical.try_cast("timestamp_ntz"))
 
 

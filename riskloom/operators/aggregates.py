@@ -75,19 +75,17 @@ def rfm_metrics(df: DataFrame, customer_col: str = "CustomerId", date_col: str =
     """Recency (whole days to the reference time), Frequency and Monetary per customer.
 
     The reference time is the latest event time over *all* rows (null
-    customers included) plus one day.  It is derived from the per-customer
-    partial aggregate (null key kept as its own group), so the table is
-    scanned once; the one-row result is broadcast back.
+    customers included) plus one day: a global max, partially aggregated per
+    partition, whose one-row result is broadcast back.
     """
     require_columns(df, [customer_col, date_col, value_col], check_rows=False)
     v = nan_to_null(value_col)
-    per_key = df.groupBy(customer_col).agg(
+    per_key = df.where(F.col(customer_col).isNotNull()).groupBy(customer_col).agg(
         F.max(date_col).alias("_last"),
         F.count(v).alias("Frequency"),
         F.coalesce(F.sum(v), F.lit(0.0)).alias("Monetary"))
-    ref = per_key.agg((F.max("_last") + F.expr("INTERVAL 1 DAY")).alias("reference_time"))
-    out = (per_key.where(F.col(customer_col).isNotNull())
-           .crossJoin(F.broadcast(ref))
+    ref = rfm_reference_time(df, date_col)
+    out = (per_key.crossJoin(F.broadcast(ref))
            .withColumn("Recency", F.timestamp_diff("DAY", F.col("_last"), F.col("reference_time"))))
     cols = [customer_col, "Recency", "Frequency", "Monetary"]
     if with_reference:
@@ -95,6 +93,28 @@ def rfm_metrics(df: DataFrame, customer_col: str = "CustomerId", date_col: str =
     return out.select(*cols)
 
 
+def customer_value_and_rfm(df: DataFrame, customer_col: str = "CustomerId", date_col: str = "TransactionStartTime",
+                           value: str = "Value", id_col: str = "TransactionId") -> DataFrame:
+    """Customer aggregates and RFM values from a single aggregation.
+
+    Frequency and Monetary are the count and sum of the customer's non-null
+    values, the same quantities as ``transaction_count`` and
+    ``total_transaction_value``, so one ``groupBy`` serves both tables.  The
+    result is unique per customer by construction.
+    """
+    aggs = value_summary_columns(value)
+    per_key = (df.where(F.col(customer_col).isNotNull()).groupBy(customer_col)
+               .agg(*[e.alias(n) for n, e in aggs.items()], F.count(id_col).alias("transaction_frequency"),
+                    F.max(date_col).alias("_last")))
+    out = finish_value_summary(per_key).crossJoin(F.broadcast(rfm_reference_time(df, date_col)))
+    return out.select(
+        customer_col, "total_transaction_value", "avg_transaction_value", "std_transaction_value",
+        "min_transaction_value", "max_transaction_value", "transaction_count", "transaction_frequency",
+        "value_range", "value_cv",
+        F.timestamp_diff("DAY", F.col("_last"), F.col("reference_time")).alias("Recency"),
+        F.col("transaction_count").alias("Frequency"), F.col("total_transaction_value").alias("Monetary"))
+
+
 def validate_rfm(rfm: DataFrame) -> None:
     """Reject ``Recency < 0`` and ``Frequency <= 0`` (one pass over the table)."""
     bad = rfm.agg(F.count_if(F.col("Recency") < 0).alias("r"),

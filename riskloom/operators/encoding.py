@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.columns import calendar_columns
-from riskloom.operators.aggregates import finish_value_summary, value_summary_columns
 from riskloom.operators.stages import PersistentModel, PersistentStage, PersistentTransformer
 
 # Largest fitted lookup table that is shipped to every executor.
@@ -62,25 +61,70 @@ AGGREGATE_COLUMNS = ["total_transaction_value", "avg_transaction_value", "std_tr
                      "value_range", "value_cv"]
 
 
+# Output names of the standard value aggregates; any other function keeps its own name.
+AGGREGATE_NAMES = {"sum": "total_transaction_value", "mean": "avg_transaction_value",
+                   "std": "std_transaction_value", "min": "min_transaction_value",
+                   "max": "max_transaction_value", "count": "transaction_count"}
+DEFAULT_AGG_FUNCTIONS = ["sum", "mean", "std", "min", "max", "count"]
+
+
+def _value_aggregate(name: str, v):
+    exprs = {"sum": F.coalesce(F.sum(v), F.lit(0.0)), "mean": F.avg(v),
+             "std": F.coalesce(F.stddev_samp(v), F.lit(0.0)), "min": F.min(v), "max": F.max(v),
+             "count": F.count(v), "var": F.var_samp(v), "nunique": F.count_distinct(v)}
+    if name not in exprs:
+        raise ValueError(f"unsupported aggregate function: {name}")
+    return exprs[name]
+
+
+def customer_value_aggregates(df: DataFrame, key: str, value: str, functions: list[str]) -> DataFrame:
+    """Per-key aggregates of ``value`` (NaN as null) named like the standard set; ``median`` is exact.
+
+    ``value_range`` and ``value_cv`` are added when their inputs are present.
+    """
+    from riskloom.functions.columns import nan_to_null
+    from riskloom.operators.quantiles import exact_quantiles
+    v = nan_to_null(value)
+    rows = df.where(F.col(key).isNotNull())
+    plain = [f for f in functions if f != "median"]
+    out = rows.groupBy(key).agg(*[_value_aggregate(f, v).alias(AGGREGATE_NAMES.get(f, f)) for f in plain]) \
+        if plain else rows.select(key).distinct()
+    if "median" in functions:
+        med = exact_quantiles(rows.select(key, v.alias("_v")), [key], "_v", [0.5]).select(key, F.col("q0").alias("median"))
+        out = out.join(med, key, "left")
+    cols = set(out.columns)
+    if {"max_transaction_value", "min_transaction_value"} <= cols:
+        out = out.withColumn("value_range", F.col("max_transaction_value") - F.col("min_transaction_value"))
+    if {"std_transaction_value", "avg_transaction_value"} <= cols:
+        out = out.withColumn("value_cv", F.when(F.col("avg_transaction_value") > 0, F.try_divide(
+            F.col("std_transaction_value"), F.col("avg_transaction_value"))).otherwise(F.lit(0.0)))
+    return out.select(key, *[AGGREGATE_NAMES.get(f, f) for f in functions],
+                      *[c for c in ("value_range", "value_cv") if c in out.columns])
+
+
 class CustomerAggregates(Estimator, PersistentStage):
-    """Fits per-customer value aggregates; the model attaches the fit-time values to rows."""
+    """Fits per-customer value aggregates; the model attaches the fit-time values to rows.
+
+    Missing key or value columns make the stage a no-op, as does an unfitted model.
+    """
 
     groupCol = Param(Params._dummy(), "groupCol", "customer key", TypeConverters.toString)
     valueCol = Param(Params._dummy(), "valueCol", "value column", TypeConverters.toString)
+    aggFunctions = Param(Params._dummy(), "aggFunctions", "aggregate functions", TypeConverters.toListString)
 
-    def __init__(self, groupCol: str = "CustomerId", valueCol: str = "Value"):
+    def __init__(self, groupCol: str = "CustomerId", valueCol: str = "Value",
+                 aggFunctions: list[str] | None = None):
         super().__init__()
-        self._setDefault(groupCol="CustomerId", valueCol="Value")
-        self._set(groupCol=groupCol, valueCol=valueCol)
+        self._setDefault(groupCol="CustomerId", valueCol="Value", aggFunctions=DEFAULT_AGG_FUNCTIONS)
+        self._set(groupCol=groupCol, valueCol=valueCol, aggFunctions=aggFunctions or DEFAULT_AGG_FUNCTIONS)
 
     def _fit(self, df: DataFrame) -> "CustomerAggregatesModel":
         key, value = self.getOrDefault("groupCol"), self.getOrDefault("valueCol")
         model = CustomerAggregatesModel(groupCol=key)
         if key not in df.columns or value not in df.columns:
             return model
-        aggs = value_summary_columns(value)
-        table = df.where(F.col(key).isNotNull()).groupBy(key).agg(*[e.alias(n) for n, e in aggs.items()])
-        model.table = _cut_lineage(finish_value_summary(table).select(key, *AGGREGATE_COLUMNS))
+        table = customer_value_aggregates(df, key, value, self.getOrDefault("aggFunctions"))
+        model.table = _cut_lineage(table)
         return model
 
 
@@ -107,8 +151,9 @@ class CustomerAggregatesModel(PersistentModel):
         if self.table is None:
             return df
         key = self.getOrDefault("groupCol")
+        extra = [c for c in self.table.columns if c != key]
         # customer-sized: a shuffle join; AQE splits a hot customer's partition
-        return df.join(self.table, key, "left").select(*df.columns, *AGGREGATE_COLUMNS)
+        return df.join(self.table, key, "left").select(*df.columns, *extra)
 
 
 # ---------------------------------------------------------------- z-scores
@@ -172,6 +217,25 @@ def _as_level(c: str):
     return F.coalesce(F.col(c).cast("string"), F.lit("None"))
 
 
+def _distributed_rank(levels: DataFrame, group: str, value: str, out: str) -> DataFrame:
+    """0-based rank of ``value`` within ``group`` (values distinct), without a per-group sort task.
+
+    Levels are range-partitioned and sorted on (group, value) and the layout
+    is cut from its lineage, so partition ids stay fixed; per-partition counts
+    (partitions x groups rows) give each partition's offset within a group.
+    """
+    parts = max(1, levels.sparkSession.sparkContext.defaultParallelism)
+    laid_out = _cut_lineage(levels.repartitionByRange(parts, group, value)
+                            .sortWithinPartitions(group, value)
+                            .withColumn("_pid", F.spark_partition_id()))
+    counts = laid_out.groupBy("_pid", group).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_pid", group, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    inside = Window.partitionBy("_pid", group).orderBy(value)
+    ranked = laid_out.join(F.broadcast(offsets), ["_pid", group])
+    return ranked.select(group, value, (F.col("_off") + F.row_number().over(inside) - 1).cast("int").alias(out))
+
+
 class TextRankEncoder(Estimator, PersistentStage):
     """``<c><suffix>`` = 0-based rank of the value's text among the column's texts."""
 
@@ -189,10 +253,7 @@ class TextRankEncoder(Estimator, PersistentStage):
         cols = self.getOrDefault("inputCols")
         entries = F.array(*[F.struct(F.lit(c).alias("column_name"), _as_level(c).alias("value")) for c in cols])
         levels = df.select(F.inline(entries)).distinct()
-        # one window partition per column over its distinct levels; the fitted
-        # columns are low-cardinality categories
-        w = Window.partitionBy("column_name").orderBy("value")
-        table = _cut_lineage(levels.withColumn("code", (F.row_number().over(w) - 1).cast("int")))
+        table = _cut_lineage(_distributed_rank(levels, "column_name", "value", "code"))
         model = TextRankEncoderModel(suffix=self.getOrDefault("suffix"),
                                      broadcastRows=self.getOrDefault("broadcastRows"))
         model.columns, model.table, model.size = cols, table, table.count()

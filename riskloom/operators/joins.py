@@ -38,6 +38,12 @@ def merge_transaction_features(transactions: DataFrame, aggregates: DataFrame, r
     return merged.select(*transactions.columns, *agg_cols, *rfm_cols)
 
 
+def attach_customer_table(transactions: DataFrame, customers: DataFrame, key: str = "CustomerId") -> DataFrame:
+    """Transactions left-joined to one customer-grain table (unique per key) in one shuffle join."""
+    extra = [c for c in customers.columns if c != key]
+    return transactions.join(customers, key, "left").select(*transactions.columns, *extra)
+
+
 def null_cell_counts(df: DataFrame) -> DataFrame:
     """One row per column with its count of null cells (one aggregation pass)."""
     counts = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in df.columns])

@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.operators import aggregates as agg
-from riskloom.operators.joins import merge_transaction_features, null_cell_counts
+from riskloom.operators.joins import attach_customer_table, null_cell_counts
 from riskloom.plans import inputs
 from riskloom.plans.sql_common import TYPED_TRANSACTIONS_SQL
 
@@ -105,9 +105,14 @@ FROM g JOIN s USING (grain)"""
 
 
 def merge_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each transaction with its customer's aggregates and RFM values attached."""
+    """Each transaction with its customer's aggregates and RFM values attached.
+
+    Both customer tables come from one aggregation that is unique per
+    customer by construction; :func:`riskloom.operators.joins.merge_transaction_features`
+    merges separately supplied tables and checks that neither repeats a customer.
+    """
     txn = inputs.transactions(spark, data_dir)
-    merged = merge_transaction_features(txn, agg.customer_aggregates(txn), agg.rfm_metrics(txn))
+    merged = attach_customer_table(txn, agg.customer_value_and_rfm(txn))
     if log.isEnabledFor(logging.INFO):
         for row in null_cell_counts(merged).where("null_count > 0").collect():
             log.info("null cells after merge: %s = %d", row.column_name, row.null_count)
@@ -120,3 +125,33 @@ a AS ({CUSTOMER_AGGREGATES_SQL}),
 r AS ({RFM_METRICS_SQL})
 SELECT typed.*, a.* EXCLUDE (CustomerId), r.Recency, r.Frequency, r.Monetary
 FROM typed LEFT JOIN a ON typed.CustomerId = a.CustomerId LEFT JOIN r ON typed.CustomerId = r.CustomerId"""
+
+
+CUSTOM_AGGREGATE_FUNCTIONS = ["sum", "mean", "median", "max", "count"]
+
+
+def custom_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fitted per-customer aggregates with a chosen function list (sum, mean, exact median, max, count)."""
+    from riskloom.operators.encoding import CustomerAggregates
+    model = CustomerAggregates(aggFunctions=CUSTOM_AGGREGATE_FUNCTIONS).fit(inputs.transactions(spark, data_dir))
+    return model.table
+
+
+CUSTOM_AGGREGATES_SQL = f"""
+WITH {TYPED_TRANSACTIONS_SQL}
+SELECT CustomerId, coalesce(sum("Value"), 0) AS total_transaction_value, avg("Value") AS avg_transaction_value,
+       median("Value") AS median, max("Value") AS max_transaction_value, count("Value") AS transaction_count
+FROM typed WHERE CustomerId IS NOT NULL GROUP BY CustomerId"""
+
+
+def write_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes the raw transactions as CSV with a header and reads them back with the declared schema."""
+    import os
+    from riskloom.session import run_folder
+    from riskloom.sources import tables
+    path = os.path.join(run_folder(spark, "write_table"), "transactions_csv")
+    tables.write_table(inputs.raw_transactions(spark, data_dir), path, fmt="csv")
+    return tables.read_raw_transactions(spark, path, fmt="csv")
+
+
+WRITE_TABLE_SQL = "SELECT * FROM transactions"

@@ -12,7 +12,6 @@ from riskloom.functions.columns import calendar_columns, log_transform, parse_ev
 from riskloom.operators import cleaning, encoding
 from riskloom.operators.aggregates import customer_aggregates as _customer_aggregates
 from riskloom.operators.aggregates import require_columns
-from riskloom.operators.joins import merge_transaction_features
 from riskloom.plans import inputs
 from riskloom.plans.customers import CUSTOMER_AGGREGATES_SQL, MERGE_FEATURES_SQL
 from riskloom.plans.sql_common import EVENT_TIME_SQL, TYPED_TRANSACTIONS_SQL
@@ -153,9 +152,10 @@ ONE_HOT_SQL = "SELECT TransactionId, ChannelId, " + ", ".join(
 
 def standardize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Z-scores of the money columns and customer value aggregates, fitted once."""
+    from riskloom.operators.aggregates import customer_value_and_rfm
+    from riskloom.operators.joins import attach_customer_table
     txn = inputs.transactions(spark, data_dir)
-    from riskloom.operators.aggregates import rfm_metrics
-    merged = merge_transaction_features(txn, _customer_aggregates(txn), rfm_metrics(txn), check_unique=False)
+    merged = attach_customer_table(txn, customer_value_and_rfm(txn))
     model = encoding.ZScoreScaler(SCALED_COLUMNS).fit(merged)
     return model.transform(merged).select("TransactionId", *[f"{c}_scaled" for c in SCALED_COLUMNS])
 

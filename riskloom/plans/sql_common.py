@@ -1,4 +1,4 @@
-"""SQL fragments shared by the reference SQL of the jobs (DuckDB dialect)."""
+"""SQL fragments shared by the expected-result SQL of the jobs (DuckDB dialect)."""
 
 # Event-time text read by the readable-time rule: YYYY-MM-DD, 'T' or a space,
 # HH:MM:SS, an optional fraction of 1-6 digits and an optional Z, naming a

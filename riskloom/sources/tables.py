@@ -99,6 +99,12 @@ SCHEMAS = {
 }
 
 
+# CSV settings that keep text exact: no trimming, RFC 4180 quoting, values may
+# span lines, NULL written as \N so that empty text stays empty text.
+CSV_OPTIONS = {"header": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+               "quote": '"', "escape": '"', "multiLine": "true", "nanValue": "NaN", "nullValue": "\\N"}
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Location of table ``name`` inside a data folder (``<dir>/<name>.parquet``)."""
     return os.path.join(data_dir, f"{name}.parquet")
@@ -114,9 +120,8 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType, fmt: str =
     """
     try:
         if fmt == "csv":
-            header = spark.read.option("header", True).csv(path).columns
-            df = spark.read.option("header", True).schema(schema).csv(path)
-            present = header
+            present = spark.read.options(**CSV_OPTIONS).csv(path).columns
+            df = spark.read.options(**CSV_OPTIONS).schema(schema).csv(path)
         else:
             df = spark.read.format(fmt).load(path)
             present = df.columns
@@ -183,7 +188,7 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "err
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if fmt == "csv":
-        writer.option("header", True).csv(path)
+        writer.options(**CSV_OPTIONS).csv(path)
     else:
         writer.format(fmt).save(path)
     return path

@@ -1,4 +1,4 @@
-"""Compare a Spark result with reference SQL run by DuckDB over the same files."""
+"""Compare a Spark result with expected-result SQL run by DuckDB over the same files."""
 
 from __future__ import annotations
 
@@ -80,7 +80,7 @@ def assert_same(spark_df, data_dir: str, sql: str, sort_keys: list[str] | None =
     want = duck(data_dir, sql)
     cols = list(spark_df.columns)
     missing = [c for c in cols if c not in want.columns]
-    assert not missing, f"reference SQL lacks columns {missing}"
+    assert not missing, f"expected-result SQL lacks columns {missing}"
     g, w = rows_of(got, cols), rows_of(want, cols)
     assert len(g) == len(w), f"row count {len(g)} != {len(w)}"
     if sort_keys:

@@ -1,4 +1,4 @@
-"""Customer-grain jobs against their reference SQL, plus hand-worked cases."""
+"""Customer-grain jobs against their expected-result SQL, plus hand-worked cases."""
 
 from __future__ import annotations
 
@@ -19,6 +19,8 @@ CASES = [
     (customers.class_weights, customers.CLASS_WEIGHTS_SQL, ["label"]),
     (customers.class_balance, customers.CLASS_BALANCE_SQL, ["grain", "label"]),
     (customers.merge_features, customers.MERGE_FEATURES_SQL, None),
+    (customers.write_table, customers.WRITE_TABLE_SQL, None),
+    (customers.custom_aggregates, customers.CUSTOM_AGGREGATES_SQL, ["CustomerId"]),
 ]
 
 
@@ -80,3 +82,20 @@ def test_rfm_summary_medians(spark):
     r = agg.rfm_summary(df).first()
     assert r.customers == 4 and r.recency_median == 4.0 and r.monetary_median == 25.0
     assert r.frequency_mean == 5.0
+
+
+def test_merge_rejects_repeated_customers_and_keeps_null_keys(spark):
+    from riskloom.operators.joins import merge_transaction_features, null_cell_counts
+    txn = spark.createDataFrame([("t1", "a", 1), ("t2", "b", 2), ("t3", None, 3), ("t4", "z", 4)],
+                                "TransactionId string, CustomerId string, Amount long")
+    aggs = spark.createDataFrame([("a", 10), ("b", 20)], "CustomerId string, total_value long")
+    rfm = spark.createDataFrame([("a", 1, 2, 3.0, 1), ("b", 4, 5, 6.0, 0)],
+                                "CustomerId string, Recency long, Frequency long, Monetary double, is_high_risk long")
+    merged = merge_transaction_features(txn, aggs, rfm)
+    rows = {r.TransactionId: r for r in merged.collect()}
+    assert rows["t1"].total_value == 10 and rows["t2"].Recency == 4
+    assert rows["t3"].total_value is None and rows["t4"].Monetary is None
+    nulls = {r.column_name: r.null_count for r in null_cell_counts(merged).collect()}
+    assert nulls["total_value"] == 2 and nulls["CustomerId"] == 1
+    with pytest.raises(ValueError):
+        merge_transaction_features(txn, aggs.unionByName(aggs), rfm)

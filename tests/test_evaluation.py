@@ -1,4 +1,4 @@
-"""Run evaluation, request validation and credit scores against reference SQL."""
+"""Run evaluation, request validation and credit scores against expected-result SQL."""
 
 from __future__ import annotations
 

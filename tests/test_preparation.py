@@ -1,4 +1,4 @@
-"""Cleaning and encoding jobs against reference SQL, plus fitted-stage behaviour."""
+"""Cleaning and encoding jobs against expected-result SQL, plus fitted-stage behaviour."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Profiling reports against their reference SQL, plus hand-worked cases."""
+"""Profiling reports against their expected-result SQL, plus hand-worked cases."""
 
 from __future__ import annotations
 
