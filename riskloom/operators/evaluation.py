@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.columns import confidence_level, credit_score, risk_category, safe_divide
-from riskloom.operators.quantiles import prefix_sums
+from riskloom.operators.quantiles import distributed_rank, prefix_sums
 
 
 def credit_scores(scores: DataFrame, p: str = "risk_probability") -> DataFrame:
@@ -44,7 +44,8 @@ def roc_auc(preds: DataFrame, run: str = "run_id", label: str = "is_high_risk",
     rows = preds.where(F.col(p).isNotNull())
     counts = rows.groupBy(run, p).agg(F.count_if(F.col(label) == 1).alias("pos"),
                                       F.count_if(F.col(label) == 0).alias("neg"))
-    ranked = prefix_sums(counts, [run], p, ["neg"])
+    # runs grow with the data: the per-run tables are joined without a broadcast hint
+    ranked = prefix_sums(counts, [run], p, ["neg"], bounded_keys=False)
     per_run = ranked.groupBy(run).agg(
         F.sum("pos").alias("positives"), F.sum("neg").alias("negatives"),
         F.sum(F.col("pos") * (F.col("below_neg") + 0.5 * F.col("neg"))).alias("_wins"))
@@ -59,9 +60,8 @@ def model_comparison(preds: DataFrame, runs: DataFrame) -> DataFrame:
     ids = preds.select("run_id").distinct()
     types = runs.select("run_id", "model_type")
     out = ids.join(metrics, "run_id", "left").join(types, "run_id", "left")
-    # one row per run: ranking a run-sized table
-    rank = F.row_number().over(Window.orderBy(F.desc_nulls_last("roc_auc"), "run_id"))
-    out = out.withColumn("rank", rank.cast("int"))
+    # the runs table grows with the data: rank it without a single-task sort
+    out = distributed_rank(out, [F.desc_nulls_last("roc_auc"), F.asc("run_id")], "rank")
     return out.select("run_id", "model_type",
                       *[F.bround(c, 4).alias(c) for c in ("accuracy", "precision", "recall", "f1_score", "roc_auc")],
                       "rank")

@@ -50,12 +50,19 @@ def _bucket_index(splits: Column, value: Column, n_splits: int) -> Column:
     return F.aggregate(F.array(*[F.lit(s) for s in steps]), F.lit(0), probe)
 
 
+def _small(df: DataFrame, bounded: bool) -> DataFrame:
+    """Broadcast hint only for tables whose size is bounded by construction."""
+    return F.broadcast(df) if bounded else df
+
+
 def exact_quantiles(long_df: DataFrame, keys: list[str], value: str, probs: list[float],
-                    buckets: int = DEFAULT_BUCKETS, prefix: str = "q") -> DataFrame:
+                    buckets: int = DEFAULT_BUCKETS, prefix: str = "q", bounded_keys: bool = True) -> DataFrame:
     """Exact linear-interpolation quantiles of ``value`` per ``keys``.
 
     ``long_df`` holds one row per observation; NULL values are ignored.
-    Returns one row per key present with columns ``keys``, ``n`` (non-null
+    ``bounded_keys`` says the number of keys is bounded (columns, clusters),
+    which allows broadcasting the per-key split and offset tables; otherwise
+    the planner chooses the joins.  Returns one row per key present with columns ``keys``, ``n`` (non-null
     count) and ``<prefix>0 .. <prefix>{len(probs)-1}`` (doubles).
     """
     v = F.col(value).cast("double")
@@ -65,7 +72,7 @@ def exact_quantiles(long_df: DataFrame, keys: list[str], value: str, probs: list
     splits = rows.groupBy(*keys).agg(
         F.percentile_approx("_v", grid, 10 * buckets).alias("_splits"),
         F.count(F.lit(1)).alias("_n"))
-    placed = (rows.join(F.broadcast(splits), keys)
+    placed = (rows.join(_small(splits, bounded_keys), keys)
               .withColumn("_b", _bucket_index(F.col("_splits"), F.col("_v"), len(grid))))
 
     counts = placed.groupBy(*keys, "_b", "_v").agg(F.count(F.lit(1)).alias("_c"))
@@ -80,11 +87,10 @@ def exact_quantiles(long_df: DataFrame, keys: list[str], value: str, probs: list
         F.array(*[F.floor(x).cast("long") for x in pos]).alias("_lo"),
         F.array(*[F.ceil(x).cast("long") for x in pos]).alias("_hi"),
         F.array(*[x - F.floor(x) for x in pos]).alias("_frac"))
-    # keys x buckets rows: small, broadcast
-    offsets = offsets.join(F.broadcast(targets), keys)
+    offsets = offsets.join(_small(targets, bounded_keys), keys)
 
     in_bucket = Window.partitionBy(*keys, "_b").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
-    ranked = (counts.join(F.broadcast(offsets), keys + ["_b"])
+    ranked = (counts.join(_small(offsets, bounded_keys), keys + ["_b"])
               .withColumn("_end", F.col("_off") + F.sum("_c").over(in_bucket))
               .withColumn("_start", F.col("_end") - F.col("_c")))
     wanted = F.array_union(F.col("_lo"), F.col("_hi"))
@@ -118,7 +124,7 @@ def unpivot_numeric(df: DataFrame, columns: list[str], keys: list[str] | None =
 
 
 def prefix_sums(rows: DataFrame, keys: list[str], order_col: str, sum_cols: list[str],
-                buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                buckets: int = DEFAULT_BUCKETS, bounded_keys: bool = True) -> DataFrame:
     """Add ``below_<c>``: the sum of ``c`` over rows of the same key with a smaller ``order_col``.
 
     ``rows`` should hold one row per (keys, order value).  The running sums
@@ -128,13 +134,33 @@ def prefix_sums(rows: DataFrame, keys: list[str], order_col: str, sum_cols: list
     """
     grid = [i / buckets for i in range(1, buckets)]
     splits = rows.groupBy(*keys).agg(F.percentile_approx(order_col, grid, 10 * buckets).alias("_splits"))
-    placed = (rows.join(F.broadcast(splits), keys)
+    placed = (rows.join(_small(splits, bounded_keys), keys)
               .withColumn("_b", _bucket_index(F.col("_splits"), F.col(order_col), len(grid))).drop("_splits"))
     sizes = placed.groupBy(*keys, "_b").agg(*[F.sum(c).alias(f"_t_{c}") for c in sum_cols])
     before = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(*keys, "_b", *[F.coalesce(F.sum(f"_t_{c}").over(before), F.lit(0)).alias(f"_o_{c}")
                                           for c in sum_cols])
     inside = Window.partitionBy(*keys, "_b").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
-    out = placed.join(F.broadcast(offsets), keys + ["_b"])
+    out = placed.join(_small(offsets, bounded_keys), keys + ["_b"])
     return out.select(*rows.columns, *[(F.col(f"_o_{c}") + F.coalesce(F.sum(c).over(inside), F.lit(0)))
                                        .alias(f"below_{c}") for c in sum_cols])
+
+
+def distributed_rank(df: DataFrame, order: list, out: str = "rank", partitions: int | None = None) -> DataFrame:
+    """Adds ``out`` = 1-based position of each row in ``order`` over the whole table.
+
+    Rows are range-partitioned and sorted by ``order`` and the layout is cut
+    from its lineage (``checkpoint``), so partition ids stay fixed; partition
+    row counts (one row per partition) give each partition's offset.  No task
+    holds more than one range partition.
+    """
+    parts = partitions or max(1, df.sparkSession.sparkContext.defaultParallelism)
+    laid_out = (df.repartitionByRange(parts, *order).sortWithinPartitions(*order)
+                .withColumn("_pid", F.spark_partition_id()).checkpoint(eager=True))
+    counts = laid_out.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
+    # one row per partition
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    inside = Window.partitionBy("_pid").orderBy(*order)
+    ranked = laid_out.join(F.broadcast(offsets), "_pid")
+    return ranked.withColumn(out, (F.col("_off") + F.row_number().over(inside)).cast("int")).drop("_pid", "_off")

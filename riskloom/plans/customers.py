@@ -113,9 +113,9 @@ def merge_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     txn = inputs.transactions(spark, data_dir)
     merged = attach_customer_table(txn, agg.customer_value_and_rfm(txn))
-    if log.isEnabledFor(logging.INFO):
-        for row in null_cell_counts(merged).where("null_count > 0").collect():
-            log.info("null cells after merge: %s = %d", row.column_name, row.null_count)
+    # one aggregation pass; the report is one row per column
+    for row in null_cell_counts(merged).where("null_count > 0").collect():
+        log.warning("null cells after merge: %s = %d", row.column_name, row.null_count)
     return merged
 
 

@@ -76,7 +76,8 @@ def run_modeling_table(spark: SparkSession, data_dir: str, out_dir: str) -> Data
     features, seg = run_engineered_features(spark, data_dir, out_dir)
     labelled, dropped = join_labels(features.select(*ENGINEERED_COLUMNS), seg.customers)
     write_table(labelled, os.path.join(out_dir, "modeling_table"))
-    n = dropped.first()["dropped_rows"]
+    write_table(dropped, os.path.join(out_dir, "unlabelled_rows"))
+    n = spark.read.parquet(os.path.join(out_dir, "unlabelled_rows")).first()["dropped_rows"]
     log.info("modelling table: %d rows dropped for lack of a label", n)
     return spark.read.parquet(os.path.join(out_dir, "modeling_table"))
 

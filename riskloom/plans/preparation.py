@@ -123,6 +123,7 @@ def label_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Integer codes of the low-cardinality columns by rank of their text."""
     txn = inputs.raw_transactions(spark, data_dir)
     model = encoding.TextRankEncoder(LABEL_CODE_COLUMNS, suffix="_label").fit(txn)
+    model.write().save(os.path.join(run_folder(spark, "label_encode"), "label_codes"))
     out = model.transform(txn)
     return out.select("TransactionId", *LABEL_CODE_COLUMNS, *[f"{c}_label" for c in LABEL_CODE_COLUMNS])
 
@@ -157,6 +158,7 @@ def standardize(spark: SparkSession, data_dir: str) -> DataFrame:
     txn = inputs.transactions(spark, data_dir)
     merged = attach_customer_table(txn, customer_value_and_rfm(txn))
     model = encoding.ZScoreScaler(SCALED_COLUMNS).fit(merged)
+    model.write().save(os.path.join(run_folder(spark, "standardize"), "scaler"))
     return model.transform(merged).select("TransactionId", *[f"{c}_scaled" for c in SCALED_COLUMNS])
 
 

@@ -69,3 +69,14 @@ def test_best_run_fails_without_candidates(spark, sf_small):
     runs = inputs.model_runs(spark, sf_small).where("status = 'nothing'")
     with pytest.raises(ValueError):
         evp.choose_best_run(spark, runs)
+
+
+def test_distributed_rank_matches_a_sort(spark):
+    from pyspark.sql import functions as F
+    from riskloom.operators.quantiles import distributed_rank
+    rows = [(f"r{i:03d}", None if i % 7 == 0 else float(i % 5)) for i in range(60)]
+    df = spark.createDataFrame(rows, "run_id string, roc_auc double").repartition(4)
+    got = {r.run_id: r.rank for r in distributed_rank(df, [F.desc_nulls_last("roc_auc"), F.asc("run_id")],
+                                                      partitions=5).collect()}
+    order = sorted(rows, key=lambda r: (r[1] is None, -(r[1] or 0), r[0]))
+    assert got == {r[0]: i + 1 for i, r in enumerate(order)}
