@@ -115,14 +115,21 @@ def customer_value_and_rfm(df: DataFrame, customer_col: str = "CustomerId", date
         F.col("transaction_count").alias("Frequency"), F.col("total_transaction_value").alias("Monetary"))
 
 
-def validate_rfm(rfm: DataFrame) -> None:
-    """Reject ``Recency < 0`` and ``Frequency <= 0`` (one pass over the table)."""
+def validate_rfm(rfm: DataFrame, allow_zero_frequency: bool = False) -> int:
+    """Reject ``Recency < 0`` and ``Frequency <= 0`` (one pass over the table).
+
+    With ``allow_zero_frequency`` a customer whose every value is missing
+    (Frequency 0) is accepted and counted; negative values always fail.
+    Returns the number of zero-frequency customers.
+    """
     bad = rfm.agg(F.count_if(F.col("Recency") < 0).alias("r"),
-                  F.count_if(F.col("Frequency") <= 0).alias("f")).first()
+                  F.count_if(F.col("Frequency") < 0).alias("neg"),
+                  F.count_if(F.col("Frequency") == 0).alias("zero")).first()
     if bad["r"]:
         raise ValueError(f"{bad['r']} customers have negative Recency")
-    if bad["f"]:
-        raise ValueError(f"{bad['f']} customers have non-positive Frequency")
+    if bad["neg"] or (bad["zero"] and not allow_zero_frequency):
+        raise ValueError(f"{bad['neg'] + bad['zero']} customers have non-positive Frequency")
+    return bad["zero"]
 
 
 def rfm_summary(rfm: DataFrame) -> DataFrame:

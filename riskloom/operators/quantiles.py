@@ -5,12 +5,12 @@ distinct value of a group in one task for the final merge.  At scale that is
 the whole column in one task, so this module selects order statistics in a
 distributed way instead:
 
-1. ``percentile_approx`` gives, per key, ~``buckets`` split points (a small
-   array per key, joined back by broadcast: its size is keys x buckets).
-2. Each value is placed in its bucket with a branch-free binary search built
-   from ``element_at`` (whole-stage codegen, no Python).
-3. Distinct values are counted per (key, bucket, value) with map-side partial
+1. Distinct values are counted per (key, value) with map-side partial
    aggregation, so a hot value collapses to one row.
+2. ``percentile_approx`` over the distinct values gives, per key,
+   ~``buckets`` split points (a small array per key: keys x buckets).
+3. Each distinct value is placed in its bucket with a binary search built
+   from ``element_at`` inside one ``aggregate`` expression (no Python).
 4. Bucket sizes (keys x buckets rows) give each bucket's rank offset; a window
    partitioned by (key, bucket) gives each distinct value its rank range.
    Every window partition holds about 1/buckets of a key's distinct values.
@@ -67,15 +67,16 @@ def exact_quantiles(long_df: DataFrame, keys: list[str], value: str, probs: list
     """
     v = F.col(value).cast("double")
     rows = long_df.select(*keys, v.alias("_v")).where(F.col("_v").isNotNull())
+    # distinct values first: repeated values (a hot value, a code column) collapse map-side
+    distinct = rows.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c"))
 
     grid = [i / buckets for i in range(1, buckets)]
-    splits = rows.groupBy(*keys).agg(
+    # splits over distinct values balance the per-bucket windows, which sort distinct values
+    splits = distinct.groupBy(*keys).agg(
         F.percentile_approx("_v", grid, 10 * buckets).alias("_splits"),
-        F.count(F.lit(1)).alias("_n"))
-    placed = (rows.join(_small(splits, bounded_keys), keys)
-              .withColumn("_b", _bucket_index(F.col("_splits"), F.col("_v"), len(grid))))
-
-    counts = placed.groupBy(*keys, "_b", "_v").agg(F.count(F.lit(1)).alias("_c"))
+        F.sum("_c").alias("_n"))
+    counts = (distinct.join(_small(splits.select(*keys, "_splits"), bounded_keys), keys)
+              .withColumn("_b", _bucket_index(F.col("_splits"), F.col("_v"), len(grid))).drop("_splits"))
     sizes = counts.groupBy(*keys, "_b").agg(F.sum("_c").alias("_bc"))
     by_key = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(*keys, "_b", F.coalesce(F.sum("_bc").over(by_key), F.lit(0)).alias("_off"))

@@ -29,8 +29,11 @@ RFM = ["Recency", "Frequency", "Monetary"]
 class RFMSegmenter:
     """Fitted scaler + centroids; assigns each customer to its nearest centroid."""
 
-    def __init__(self, n_clusters: int = 3, n_init: int = 10, max_iter: int = 300, seed: int = 42):
+    def __init__(self, n_clusters: int = 3, n_init: int = 10, max_iter: int = 300, seed: int = 42,
+                 allow_zero_frequency: bool = True):
         self.n_clusters, self.n_init, self.max_iter, self.seed = n_clusters, n_init, max_iter, seed
+        self.allow_zero_frequency = allow_zero_frequency
+        self.zero_frequency_customers = 0
         self.means: list[float] = []
         self.stds: list[float] = []
         self.centroids: list[list[float]] = []
@@ -44,7 +47,11 @@ class RFMSegmenter:
         return rfm.withColumns(cols)
 
     def fit(self, rfm: DataFrame) -> "RFMSegmenter":
-        validate_rfm(rfm)
+        # customers whose every value is missing have Frequency 0: a real, if
+        # extreme, point of the RFM space; negative values always fail
+        self.zero_frequency_customers = validate_rfm(rfm, self.allow_zero_frequency)
+        if self.zero_frequency_customers:
+            log.warning("%d customers have no usable value (Frequency 0)", self.zero_frequency_customers)
         stats = rfm.agg(*[F.avg(c).alias(f"m_{c}") for c in RFM],
                         *[F.stddev_pop(c).alias(f"s_{c}") for c in RFM]).first()
         self.means = [float(stats[f"m_{c}"]) for c in RFM]

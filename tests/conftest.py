@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="riskloom-tests-")
-    session = (SparkSession.builder.master("local[4]")
+    session = (SparkSession.builder.master("local[*]")
                .appName("riskloom-tests")
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.ui.enabled", "false")

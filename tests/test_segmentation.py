@@ -66,6 +66,15 @@ def test_negative_recency_is_rejected(spark):
         seg_ops.RFMSegmenter(n_init=1).fit(df)
 
 
+def test_zero_frequency_is_counted_or_rejected(spark):
+    df = spark.createDataFrame([("a", 1, 0, 0.0), ("b", 2, 1, 1.0), ("c", 3, 1, 2.0), ("d", 9, 5, 9.0)],
+                               "CustomerId string, Recency long, Frequency long, Monetary double")
+    seg = seg_ops.RFMSegmenter(n_init=1).fit(df)
+    assert seg.zero_frequency_customers == 1
+    with pytest.raises(ValueError):
+        seg_ops.RFMSegmenter(n_init=1, allow_zero_frequency=False).fit(df)
+
+
 def test_planted_clusters_are_recovered(spark):
     rows = []
     for k, (r, f, m) in enumerate([(5, 50, 5000.0), (60, 5, 100.0), (30, 20, 20000.0)]):
