@@ -10,6 +10,7 @@ seed that won.  Only centroids and scalars reach the driver.
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.ml.clustering import KMeans
@@ -30,8 +31,9 @@ class RFMSegmenter:
     """Fitted scaler + centroids; assigns each customer to its nearest centroid."""
 
     def __init__(self, n_clusters: int = 3, n_init: int = 10, max_iter: int = 300, seed: int = 42,
-                 allow_zero_frequency: bool = True):
+                 allow_zero_frequency: bool = True, parallelism: int = 4):
         self.n_clusters, self.n_init, self.max_iter, self.seed = n_clusters, n_init, max_iter, seed
+        self.parallelism = parallelism
         self.allow_zero_frequency = allow_zero_frequency
         self.zero_frequency_customers = 0
         self.means: list[float] = []
@@ -60,19 +62,22 @@ class RFMSegmenter:
         points = assembler.transform(self._scaled(rfm)).select("features")
         # customer-sized input reused by every restart
         points = points.persist(StorageLevel.MEMORY_AND_DISK)
+
+        def start(i: int):
+            km = KMeans(k=self.n_clusters, maxIter=self.max_iter, seed=self.seed + i, tol=1e-4,
+                        featuresCol="features")
+            model = km.fit(points)
+            return model.summary.trainingCost, i, model
+
         try:
-            best = None
-            for i in range(self.n_init):
-                km = KMeans(k=self.n_clusters, maxIter=self.max_iter, seed=self.seed + i, tol=1e-4,
-                            featuresCol="features")
-                model = km.fit(points)
-                cost = model.summary.trainingCost
-                if best is None or cost < best[0]:
-                    best = (cost, model)
+            # restarts are independent Spark jobs: submit them concurrently from the driver
+            with ThreadPoolExecutor(max_workers=min(self.n_init, self.parallelism)) as pool:
+                fits = list(pool.map(start, range(self.n_init)))
         finally:
             points.unpersist()
+        best = min(fits, key=lambda f: (f[0], f[1]))
         self.training_cost = best[0]
-        centers = [list(map(float, c)) for c in best[1].clusterCenters()]
+        centers = [list(map(float, c)) for c in best[2].clusterCenters()]
         self.centroids = sorted(centers)
         return self
 

@@ -44,7 +44,9 @@ def segment(typed_transactions: DataFrame, n_clusters: int = N_CLUSTERS, n_init:
     usable = rfm.where(F.col("Recency").isNotNull()).drop("reference_time")
     segmenter = seg_ops.RFMSegmenter(n_clusters=n_clusters, n_init=n_init, seed=seed).fit(usable)
     clustered = segmenter.transform(usable).checkpoint(eager=True)
-    profiles = seg_ops.cluster_profiles(clustered)
+    # k rows: computed once and reused by the scores, the labels and the summary
+    computed = seg_ops.cluster_profiles(clustered)
+    profiles = clustered.sparkSession.createDataFrame(computed.collect(), computed.schema)
     scores = seg_ops.high_risk_scores(profiles)
     labelled = seg_ops.label_customers(clustered, scores).select(
         "CustomerId", "Recency", "Frequency", "Monetary", "Cluster", "is_high_risk")

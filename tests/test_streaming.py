@@ -67,9 +67,11 @@ def test_hourly_and_customer_features_follow_corrections(spark, odd_dir, scratch
     raw, folders = _pieces(spark, odd_dir, scratch_dir)
     source, work = os.path.join(scratch_dir, "incoming"), os.path.join(scratch_dir, "work")
     _arrive(folders, 3, source)
-    streams.run_deltas(spark, source, work)
+    target = streams.run_deltas(spark, source, work)
+    streams.await_queries(stream_txn.start_hourly(spark, target, os.path.join(work, "checkpoint")))
     _arrive(folders, 4, source)
     target = streams.run_deltas(spark, source, work)
+    streams.await_queries(stream_txn.start_hourly(spark, target, os.path.join(work, "checkpoint")))
 
     current = type_transactions(cleaning.dedupe_transactions(raw))
     t = current.where(F.col("TransactionStartTime").isNotNull())
@@ -77,6 +79,7 @@ def test_hourly_and_customer_features_follow_corrections(spark, odd_dir, scratch
         .agg(F.count(F.lit(1)).alias("transactions"), F.coalesce(F.sum("Value"), F.lit(0.0)).alias("total_value"),
              F.count_if(F.col("Amount") < 0).alias("credits"))
     _same(stream_txn.hourly_volume(spark, target), want_hours, ["hour_start"])
+    _same(stream_txn.current_hourly_volume(spark, target), want_hours, ["hour_start"])
 
     aggs = customer_aggregates(current).select("CustomerId", "total_transaction_value", "avg_transaction_value",
                                                "transaction_count")
