@@ -373,11 +373,17 @@ def cardinality(df: DataFrame, columns: list[str]) -> DataFrame:
     return out.withColumn("class", _cardinality_class(F.col("distinct")))
 
 
-def approx_cardinality(df: DataFrame, columns: list[str], rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ distinct estimates (exact missing counts) per text column."""
+def approx_cardinality(df: DataFrame, columns: list[str], lg_config_k: int = 14) -> DataFrame:
+    """HyperLogLog distinct estimates (exact missing counts) per text column.
+
+    Uses mergeable DataSketches HLL sketches: with ``lg_config_k = 14`` the
+    relative standard error is about 0.8 %, and sketches of separate
+    partitions or days can be unioned later without rescanning.
+    """
     aggs = []
     for i, c in enumerate(columns):
-        aggs += [F.approx_count_distinct(c, rsd).alias(f"d{i}"), F.count_if(F.col(c).isNull()).alias(f"m{i}")]
+        aggs += [F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_config_k)).alias(f"d{i}"),
+                 F.count_if(F.col(c).isNull()).alias(f"m{i}")]
     wide = df.agg(*aggs)
     structs = [F.struct(F.lit(c).alias("column_name"), F.col(f"d{i}").cast("double").alias("distinct_estimate"),
                         F.col(f"m{i}").alias("missing")) for i, c in enumerate(columns)]

@@ -13,7 +13,7 @@ from riskloom.operators import cleaning, encoding
 from riskloom.operators.aggregates import customer_aggregates as _customer_aggregates
 from riskloom.operators.aggregates import require_columns
 from riskloom.plans import inputs
-from riskloom.plans.customers import CUSTOMER_AGGREGATES_SQL, MERGE_FEATURES_SQL
+from riskloom.plans.customers import MERGE_FEATURES_SQL
 from riskloom.plans.sql_common import EVENT_TIME_SQL, TYPED_TRANSACTIONS_SQL
 from riskloom.session import run_folder
 from riskloom.sources.tables import TRANSACTION_COLUMNS, table_path, write_table
