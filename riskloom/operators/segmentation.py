@@ -57,10 +57,9 @@ class RFMSegmenter:
                         *[F.stddev_pop(c).alias(f"s_{c}") for c in RFM]).first()
         self.means = [float(stats[f"m_{c}"]) for c in RFM]
         self.stds = [float(stats[f"s_{c}"] or 0.0) for c in RFM]
-        assembler = VectorAssembler(inputCols=[f"_z_{c}" for c in RFM], outputCol="features")
-        points = assembler.transform(self._scaled(rfm)).select("features")
-        # customer-sized input reused by every restart
-        points = points.persist(StorageLevel.MEMORY_AND_DISK)
+        z_cols = [f"_z_{c}" for c in RFM]
+        scaled = self._scaled(rfm).select(*z_cols).persist(StorageLevel.MEMORY_AND_DISK)
+        points = VectorAssembler(inputCols=z_cols, outputCol="features").transform(scaled).select("features")
 
         def start(i: int):
             km = KMeans(k=self.n_clusters, maxIter=self.max_iter, seed=self.seed + i, tol=1e-4,
@@ -72,23 +71,44 @@ class RFMSegmenter:
             # restarts are independent Spark jobs: submit them concurrently from the driver
             with ThreadPoolExecutor(max_workers=min(self.n_init, self.parallelism)) as pool:
                 fits = list(pool.map(start, range(self.n_init)))
+            best = min(fits, key=lambda f: (f[0], f[1]))
+            self.training_cost = best[0]
+            self.centroids = self._polish([list(map(float, c)) for c in best[2].clusterCenters()], scaled)
         finally:
-            points.unpersist()
-        best = min(fits, key=lambda f: (f[0], f[1]))
-        self.training_cost = best[0]
-        centers = [list(map(float, c)) for c in best[2].clusterCenters()]
-        self.centroids = sorted(centers)
+            scaled.unpersist()
         return self
 
+    def _nearest(self, centers: list[list[float]]):
+        dists = [F.struct(sum(F.pow(F.col(f"_z_{c}") - F.lit(v), 2) for c, v in zip(RFM, center)).alias("d"),
+                          F.lit(k).alias("k")) for k, center in enumerate(centers)]
+        return (F.least(*dists) if len(dists) > 1 else dists[0])["k"]
+
+    def _polish(self, centers: list[list[float]], scaled: DataFrame, max_rounds: int = 50) -> list[list[float]]:
+        """Lloyd steps until the members of every cluster are nearest to their own mean.
+
+        MLlib stops once centers move less than its tolerance; a few exact
+        steps (one aggregation over the customers each) make the centroids the
+        member means and every customer nearest its own cluster's mean.
+        """
+        for _ in range(max_rounds):
+            assigned = scaled.withColumn("_k", self._nearest(centers))
+            rows = assigned.groupBy("_k").agg(*[F.avg(f"_z_{c}").alias(c) for c in RFM]).collect()
+            if len(rows) < len(centers):
+                break
+            means = [None] * len(centers)
+            for r in rows:
+                means[r["_k"]] = [float(r[c]) for c in RFM]
+            moved = assigned.where(self._nearest(means) != F.col("_k")).limit(1).count()
+            centers = means
+            if not moved:
+                break
+        return sorted(centers)
+
     def transform(self, rfm: DataFrame) -> DataFrame:
         """Adds ``Cluster`` (int): the nearest centroid, ties to the lowest number."""
         scaled = self._scaled(rfm)
-        dists = []
-        for k, center in enumerate(self.centroids):
-            d = sum(F.pow(F.col(f"_z_{c}") - F.lit(v), 2) for c, v in zip(RFM, center))
-            dists.append(F.struct(d.alias("d"), F.lit(k).alias("k")))
-        nearest = F.least(*dists) if len(dists) > 1 else dists[0]
-        return scaled.withColumn("Cluster", nearest["k"].cast("int")).drop(*[f"_z_{c}" for c in RFM])
+        return scaled.withColumn("Cluster", self._nearest(self.centroids).cast("int")) \
+            .drop(*[f"_z_{c}" for c in RFM])
 
 
 def cluster_profiles(seg: DataFrame) -> DataFrame:

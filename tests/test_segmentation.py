@@ -23,10 +23,17 @@ def test_every_customer_is_nearest_its_own_centroid(seg_small):
     s = seg_small.segmenter
     rows = seg_small.customers.collect()
     assert {r.Cluster for r in rows} == {0, 1, 2}
+    zs = {}
     for r in rows:
         z = [(v - m) / sd if sd else 0.0 for v, m, sd in zip((r.Recency, r.Frequency, r.Monetary), s.means, s.stds)]
+        zs[r.CustomerId] = (r.Cluster, z)
         d = [sum((a - b) ** 2 for a, b in zip(z, c)) for c in s.centroids]
         assert d[r.Cluster] <= min(d) + 1e-9
+    # the centroids are the member means, so each customer is nearest its own cluster's mean
+    for k in range(3):
+        members = [z for c, z in zs.values() if c == k]
+        mean = [sum(v[i] for v in members) / len(members) for i in range(3)]
+        assert mean == pytest.approx(s.centroids[k], abs=1e-9)
 
 
 def test_exactly_one_high_risk_cluster(seg_small):
