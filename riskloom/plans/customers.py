@@ -112,13 +112,33 @@ def merge_features(spark: SparkSession, data_dir: str) -> DataFrame:
     merges separately supplied tables and checks that neither repeats a customer.
     """
     txn = inputs.transactions(spark, data_dir)
-    merged = attach_customer_table(txn, agg.customer_value_and_rfm(txn))
-    # one aggregation pass; the report is one row per column
-    for row in null_cell_counts(merged).where("null_count > 0").collect():
+    right = agg.customer_value_and_rfm(txn)
+    merged = attach_customer_table(txn, right)
+    for row in merged_null_counts(txn, right).where("null_count > 0").collect():
         log.warning("null cells after merge: %s = %d", row.column_name, row.null_count)
     return merged
 
 
+def merged_null_counts(txn: DataFrame, right: DataFrame, key: str = "CustomerId") -> DataFrame:
+    """Null cells per column of ``txn`` left-joined to ``right``, without running the join.
+
+    ``right`` is built from ``txn`` (every non-null key matches), so an added
+    column is null on the rows of null keys plus, for each customer whose
+    value is null, on that customer's rows: one narrow pass over the input and
+    one over the customer table.
+    """
+    from pyspark.sql import functions as F
+    inputs_nulls = null_cell_counts(txn).withColumnRenamed("null_count", "n")
+    rows = txn.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
+    added = [c for c in right.columns if c != key]
+    weighted = right.join(rows, key).agg(
+        *[F.coalesce(F.sum(F.when(F.col(c).isNull(), F.col("_rows"))), F.lit(0)).alias(c) for c in added])
+    null_keys = txn.agg(F.count_if(F.col(key).isNull()).alias("_nk"))
+    stack = F.array(*[F.struct(F.lit(c).alias("column_name"), (F.col(c) + F.col("_nk")).alias("n")) for c in added])
+    added_nulls = weighted.crossJoin(null_keys).select(F.inline(stack))
+    return inputs_nulls.unionByName(added_nulls).withColumnRenamed("n", "null_count")
+
+
 MERGE_FEATURES_SQL = f"""
 WITH {TYPED_TRANSACTIONS_SQL},
 a AS ({CUSTOMER_AGGREGATES_SQL}),

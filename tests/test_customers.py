@@ -99,3 +99,13 @@ def test_merge_rejects_repeated_customers_and_keeps_null_keys(spark):
     assert nulls["total_value"] == 2 and nulls["CustomerId"] == 1
     with pytest.raises(ValueError):
         merge_transaction_features(txn, aggs.unionByName(aggs), rfm)
+
+
+def test_null_report_without_join_equals_counting_the_join(spark, odd_dir):
+    from riskloom.operators.joins import attach_customer_table, null_cell_counts
+    from riskloom.plans import inputs
+    txn = inputs.transactions(spark, odd_dir)
+    right = agg.customer_value_and_rfm(txn)
+    want = {r.column_name: r.null_count for r in null_cell_counts(attach_customer_table(txn, right)).collect()}
+    got = {r.column_name: r.null_count for r in customers.merged_null_counts(txn, right).collect()}
+    assert got == want
