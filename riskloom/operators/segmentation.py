@@ -71,7 +71,7 @@ class RFMSegmenter:
             # restarts are independent Spark jobs: submit them concurrently from the driver
             # each thread gets its own copy of Spark's thread-local job properties
             with ThreadPoolExecutor(max_workers=min(self.n_init, self.parallelism)) as pool:
-                fits = list(pool.map(inheritable_thread_target(start), range(self.n_init)))
+                fits = list(pool.map(inheritable_thread_target(rfm.sparkSession)(start), range(self.n_init)))
             best = min(fits, key=lambda f: (f[0], f[1]))
             self.training_cost = best[0]
             self.centroids = self._polish([list(map(float, c)) for c in best[2].clusterCenters()], scaled)
