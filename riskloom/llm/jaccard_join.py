@@ -26,6 +26,7 @@ from riskloom.llm.tables import read
 from riskloom.session import run_folder
 
 BLOCK_MEMBERS = 1000
+_TEXTS_AT_ONCE = 200
 
 
 def set_key(elements: np.ndarray) -> int:
@@ -49,7 +50,7 @@ def _classes(words: int):
 def _named_ranges(words: int, percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bands, seen = SizeBands(percent), set()
-        for batch in batches:
+        for batch in (b.slice(at, _TEXTS_AT_ONCE) for b in batches for at in range(0, b.num_rows, _TEXTS_AT_ONCE)):
             names, keys, native = [], [], []
             for text in batch.column(0):
                 elements = shingle_set(text.as_py(), words)
