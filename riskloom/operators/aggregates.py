@@ -7,6 +7,9 @@ rows costs one partial row per input partition, not a skewed reducer.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -116,15 +119,19 @@ def customer_value_and_rfm(df: DataFrame, customer_col: str = "CustomerId", date
 
 
 def validate_rfm(rfm: DataFrame, allow_zero_frequency: bool = False) -> int:
-    """Reject ``Recency < 0`` and ``Frequency <= 0`` (one pass over the table).
+    """Reject null and infinite values, ``Recency < 0`` and ``Frequency <= 0`` (one pass over the table).
 
     With ``allow_zero_frequency`` a customer whose every value is missing
     (Frequency 0) is accepted and counted; negative values always fail.
     Returns the number of zero-frequency customers.
     """
-    bad = rfm.agg(F.count_if(F.col("Recency") < 0).alias("r"),
+    values = [F.col(c).cast("double") for c in ("Recency", "Frequency", "Monetary")]
+    unusable = reduce(or_, [v.isNull() | F.isnan(v) | (F.abs(v) == float("inf")) for v in values])
+    bad = rfm.agg(F.count_if(unusable).alias("unusable"), F.count_if(F.col("Recency") < 0).alias("r"),
                   F.count_if(F.col("Frequency") < 0).alias("neg"),
                   F.count_if(F.col("Frequency") == 0).alias("zero")).first()
+    if bad["unusable"]:
+        raise ValueError(f"{bad['unusable']} customers have a null or infinite Recency, Frequency or Monetary")
     if bad["r"]:
         raise ValueError(f"{bad['r']} customers have negative Recency")
     if bad["neg"] or (bad["zero"] and not allow_zero_frequency):

@@ -4,8 +4,8 @@ one-hot indicators, z-scores and weight of evidence.
 Each estimator fits once (one aggregation over the fitting table) and its
 model applies unchanged to any other table.  State that can grow with the
 data (customer aggregates, category maps) stays a DataFrame, is cut from its
-lineage with ``checkpoint()`` at fit time, and is joined back -- broadcast only
-when the fitted size, counted at fit time, is below ``broadcastRows``.
+lineage with ``checkpoint()`` at fit time, and is joined back; Spark picks the join
+from the table's real size.
 """
 
 from __future__ import annotations
@@ -20,14 +20,6 @@ from pyspark.sql import functions as F
 from riskloom.functions.columns import calendar_columns
 from riskloom.operators.stages import PersistentModel, PersistentStage, PersistentTransformer
 
-# Largest fitted lookup table that is shipped to every executor.
-DEFAULT_BROADCAST_ROWS = 1_000_000
-
-
-def _lookup_join(df: DataFrame, table: DataFrame, keys, size: int, limit: int, how: str = "left") -> DataFrame:
-    right = F.broadcast(table) if size <= limit else table
-    return df.join(right, keys, how)
-
 
 def _cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise fitted state in the shared checkpoint folder."""
@@ -90,7 +82,8 @@ def customer_value_aggregates(df: DataFrame, key: str, value: str, functions: li
     out = rows.groupBy(key).agg(*[_value_aggregate(f, v).alias(AGGREGATE_NAMES.get(f, f)) for f in plain]) \
         if plain else rows.select(key).distinct()
     if "median" in functions:
-        med = exact_quantiles(rows.select(key, v.alias("_v")), [key], "_v", [0.5]).select(key, F.col("q0").alias("median"))
+        med = exact_quantiles(rows.select(key, v.alias("_v")), [key], "_v", [0.5],
+                              bounded_keys=False).select(key, F.col("q0").alias("median"))
         out = out.join(med, key, "left")
     cols = set(out.columns)
     if {"max_transaction_value", "min_transaction_value"} <= cols:
@@ -241,46 +234,41 @@ class TextRankEncoder(Estimator, PersistentStage):
 
     inputCols = Param(Params._dummy(), "inputCols", "columns to encode", TypeConverters.toListString)
     suffix = Param(Params._dummy(), "suffix", "output suffix", TypeConverters.toString)
-    broadcastRows = Param(Params._dummy(), "broadcastRows", "largest broadcast map", TypeConverters.toInt)
 
-    def __init__(self, inputCols: list[str] | None = None, suffix: str = "_label",
-                 broadcastRows: int = DEFAULT_BROADCAST_ROWS):
+    def __init__(self, inputCols: list[str] | None = None, suffix: str = "_label"):
         super().__init__()
-        self._setDefault(inputCols=[], suffix="_label", broadcastRows=DEFAULT_BROADCAST_ROWS)
-        self._set(inputCols=inputCols or [], suffix=suffix, broadcastRows=broadcastRows)
+        self._setDefault(inputCols=[], suffix="_label")
+        self._set(inputCols=inputCols or [], suffix=suffix)
 
     def _fit(self, df: DataFrame) -> "TextRankEncoderModel":
         cols = self.getOrDefault("inputCols")
         entries = F.array(*[F.struct(F.lit(c).alias("column_name"), _as_level(c).alias("value")) for c in cols])
         levels = df.select(F.inline(entries)).distinct()
         table = _cut_lineage(_distributed_rank(levels, "column_name", "value", "code"))
-        model = TextRankEncoderModel(suffix=self.getOrDefault("suffix"),
-                                     broadcastRows=self.getOrDefault("broadcastRows"))
-        model.columns, model.table, model.size = cols, table, table.count()
+        model = TextRankEncoderModel(suffix=self.getOrDefault("suffix"))
+        model.columns, model.table = cols, table
         return model
 
 
 class TextRankEncoderModel(PersistentModel):
     suffix = Param(Params._dummy(), "suffix", "output suffix", TypeConverters.toString)
-    broadcastRows = Param(Params._dummy(), "broadcastRows", "largest broadcast map", TypeConverters.toInt)
 
-    def __init__(self, suffix: str = "_label", broadcastRows: int = DEFAULT_BROADCAST_ROWS):
+    def __init__(self, suffix: str = "_label"):
         super().__init__()
-        self._setDefault(suffix="_label", broadcastRows=DEFAULT_BROADCAST_ROWS)
-        self._set(suffix=suffix, broadcastRows=broadcastRows)
+        self._setDefault(suffix="_label")
+        self._set(suffix=suffix)
         self.columns: list[str] = []
         self.table: DataFrame | None = None
-        self.size = 0
 
     def _json_state(self):
-        return {"columns": self.columns, "size": self.size}
+        return {"columns": self.columns}
 
     def _table_state(self):
         return {"codes": self.table}
 
 
     def _restore(self, state, tables):
-        self.columns, self.size, self.table = state["columns"], state["size"], tables["codes"]
+        self.columns, self.table = state["columns"], tables["codes"]
 
     def _transform(self, df: DataFrame) -> DataFrame:
         suffix, out = self.getOrDefault("suffix"), df
@@ -288,7 +276,7 @@ class TextRankEncoderModel(PersistentModel):
             codes = self.table.where(F.col("column_name") == c).select(
                 F.col("value").alias(f"_lvl_{c}"), F.col("code").alias(f"_code_{c}"))
             out = out.withColumn(f"_lvl_{c}", _as_level(c))
-            out = _lookup_join(out, codes, f"_lvl_{c}", self.size, self.getOrDefault("broadcastRows"))
+            out = out.join(codes, f"_lvl_{c}", "left")
             unseen = F.raise_error(F.concat(F.lit(f"unseen value in {c}: "), F.col(f"_lvl_{c}")))
             out = out.withColumn(c + suffix, F.coalesce(F.col(f"_code_{c}"), unseen.cast("int"))) \
                      .drop(f"_lvl_{c}", f"_code_{c}")
@@ -302,20 +290,17 @@ class OneHotLevels(Estimator, PersistentStage):
 
     inputCol = Param(Params._dummy(), "inputCol", "category column", TypeConverters.toString)
     prefix = Param(Params._dummy(), "prefix", "output prefix", TypeConverters.toString)
-    maxLevels = Param(Params._dummy(), "maxLevels", "refuse more levels than this", TypeConverters.toInt)
 
-    def __init__(self, inputCol: str = "ChannelId", prefix: str = "channel", maxLevels: int = 1000):
+    def __init__(self, inputCol: str = "ChannelId", prefix: str = "channel"):
         super().__init__()
-        self._setDefault(inputCol="ChannelId", prefix="channel", maxLevels=1000)
-        self._set(inputCol=inputCol, prefix=prefix, maxLevels=maxLevels)
+        self._setDefault(inputCol="ChannelId", prefix="channel")
+        self._set(inputCol=inputCol, prefix=prefix)
 
     def _fit(self, df: DataFrame) -> "OneHotLevelsModel":
-        c, cap = self.getOrDefault("inputCol"), self.getOrDefault("maxLevels")
-        # levels become output columns, so their number must be bounded before collecting
+        c = self.getOrDefault("inputCol")
+        # each level becomes an output column
         found = df.where(F.col(c).isNotNull()).select(F.col(c).cast("string").alias("v")).distinct()
-        levels = [r.v for r in found.limit(cap + 1).collect()]
-        if len(levels) > cap:
-            raise ValueError(f"{c} has more than {cap} levels; one-hot encoding would be too wide")
+        levels = [r.v for r in found.collect()]
         model = OneHotLevelsModel(inputCol=c, prefix=self.getOrDefault("prefix"))
         model.levels = sorted(levels, key=lambda s: s.encode("utf-8"))
         return model
@@ -388,47 +373,40 @@ class WoEEncoder(Estimator, PersistentStage):
     features = Param(Params._dummy(), "features", "category columns", TypeConverters.toListString)
     labelCol = Param(Params._dummy(), "labelCol", "0/1 target", TypeConverters.toString)
     epsilon = Param(Params._dummy(), "epsilon", "smoothing", TypeConverters.toFloat)
-    broadcastRows = Param(Params._dummy(), "broadcastRows", "largest broadcast map", TypeConverters.toInt)
 
     def __init__(self, features: list[str] | None = None, labelCol: str = "is_high_risk",
-                 epsilon: float = WOE_EPSILON, broadcastRows: int = DEFAULT_BROADCAST_ROWS):
+                 epsilon: float = WOE_EPSILON):
         super().__init__()
-        self._setDefault(features=[], labelCol="is_high_risk", epsilon=WOE_EPSILON,
-                         broadcastRows=DEFAULT_BROADCAST_ROWS)
-        self._set(features=features or [], labelCol=labelCol, epsilon=epsilon, broadcastRows=broadcastRows)
+        self._setDefault(features=[], labelCol="is_high_risk", epsilon=WOE_EPSILON)
+        self._set(features=features or [], labelCol=labelCol, epsilon=epsilon)
 
     def _fit(self, df: DataFrame) -> "WoEEncoderModel":
         feats = [f for f in self.getOrDefault("features") if f in df.columns]
-        model = WoEEncoderModel(broadcastRows=self.getOrDefault("broadcastRows"))
+        model = WoEEncoderModel()
         model.features = feats
         if not feats:
             return model
         table = smoothed_woe_table(df, feats, self.getOrDefault("labelCol"), self.getOrDefault("epsilon"))
         model.table = _cut_lineage(table)
-        model.size = model.table.count()
         return model
 
 
 class WoEEncoderModel(PersistentModel):
-    broadcastRows = Param(Params._dummy(), "broadcastRows", "largest broadcast map", TypeConverters.toInt)
 
-    def __init__(self, broadcastRows: int = DEFAULT_BROADCAST_ROWS):
+    def __init__(self):
         super().__init__()
-        self._setDefault(broadcastRows=DEFAULT_BROADCAST_ROWS)
-        self._set(broadcastRows=broadcastRows)
         self.features: list[str] = []
         self.table: DataFrame | None = None
-        self.size = 0
 
     def _json_state(self):
-        return {"features": self.features, "size": self.size}
+        return {"features": self.features}
 
     def _table_state(self):
         return {"woe": self.table} if self.table is not None else {}
 
 
     def _restore(self, state, tables):
-        self.features, self.size = state["features"], state["size"]
+        self.features = state["features"]
         self.table = tables.get("woe")
 
     def _transform(self, df: DataFrame) -> DataFrame:
@@ -439,7 +417,7 @@ class WoEEncoderModel(PersistentModel):
             woe = self.table.where(F.col("feature") == f).select(
                 F.col("value").alias(f"_v_{f}"), F.col("woe").alias(f"_w_{f}"))
             out = out.withColumn(f"_v_{f}", F.col(f).cast("string"))
-            out = _lookup_join(out, woe, f"_v_{f}", self.size, self.getOrDefault("broadcastRows"))
+            out = out.join(woe, f"_v_{f}", "left")
             out = out.withColumn(f"{f}_woe", F.coalesce(F.col(f"_w_{f}"), F.lit(0.0))).drop(f"_v_{f}", f"_w_{f}")
         return out
 

@@ -79,26 +79,37 @@ class RFMSegmenter:
             scaled.unpersist()
         return self
 
-    def _nearest(self, centers: list[list[float]]):
-        dists = [F.struct(sum(F.pow(F.col(f"_z_{c}") - F.lit(v), 2) for c, v in zip(RFM, center)).alias("d"),
+    def _distances(self, centers: list[list[float]]) -> list:
+        return [F.struct(sum(F.pow(F.col(f"_z_{c}") - F.lit(v), 2) for c, v in zip(RFM, center)).alias("d"),
                           F.lit(k).alias("k")) for k, center in enumerate(centers)]
+
+    def _nearest(self, centers: list[list[float]]):
+        dists = self._distances(centers)
         return (F.least(*dists) if len(dists) > 1 else dists[0])["k"]
 
-    def _polish(self, centers: list[list[float]], scaled: DataFrame, max_rounds: int = 50) -> list[list[float]]:
+    def _polish(self, centers: list[list[float]], scaled: DataFrame) -> list[list[float]]:
         """Lloyd steps until the members of every cluster are nearest to their own mean.
 
         MLlib stops once centers move less than its tolerance; a few exact
         steps (one aggregation over the customers each) make the centroids the
-        member means and every customer nearest its own cluster's mean.
+        member means and every customer nearest its own cluster's mean.  Every
+        step lowers the total distance, so the loop ends.  A cluster without
+        members restarts at the customer farthest from its center.
         """
-        for _ in range(max_rounds):
+        while True:
             assigned = scaled.withColumn("_k", self._nearest(centers))
             rows = assigned.groupBy("_k").agg(*[F.avg(f"_z_{c}").alias(c) for c in RFM]).collect()
-            if len(rows) < len(centers):
-                break
-            means = [None] * len(centers)
+            means: list = [None] * len(centers)
             for r in rows:
                 means[r["_k"]] = [float(r[c]) for c in RFM]
+            if None in means:
+                gap = F.least(*self._distances(centers)) if len(centers) > 1 else self._distances(centers)[0]
+                far = scaled.select(F.max(F.struct(gap["d"].alias("d"), *[f"_z_{c}" for c in RFM])).alias("far")).first().far
+                if not far["d"]:  # fewer distinct customers than clusters
+                    return sorted(centers)
+                centers = [m or c for m, c in zip(means, centers)]
+                centers[means.index(None)] = [float(far[f"_z_{c}"]) for c in RFM]
+                continue
             moved = assigned.where(self._nearest(means) != F.col("_k")).limit(1).count()
             centers = means
             if not moved:

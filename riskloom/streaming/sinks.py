@@ -1,38 +1,38 @@
 """Exactly-once micro-batch output without deleting anything.
 
-``foreachBatch`` may run a batch again after a restart.  Each batch writes to
-its own folder ``<root>/batch_id=<n>``; a folder whose write completed has
-Spark's ``_SUCCESS`` marker and is skipped on replay, and an interrupted write
-leaves only Spark's hidden ``_temporary`` files, so appending completes it.
-Readers see each batch exactly once.
+``foreachBatch`` may run a batch again after a restart.  Each attempt writes to a folder of its
+own, ``<root>/batch_id=<n>/attempt=<id>``, and counts only once Spark's ``_SUCCESS`` marker stands in
+it.  A batch with a finished attempt is skipped on replay, and readers take finished attempts only,
+so files that an interrupted attempt left behind are never read.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+def _finished(spark: SparkSession, pattern: str) -> list[str]:
+    """Folders matching ``pattern`` whose write was completed."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(os.path.join(pattern, "_SUCCESS"))
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    return sorted(status.getPath().getParent().toString() for status in found or [])
 
 
 def write_batch_once(df: DataFrame, root: str, batch_id: int) -> None:
-    spark = df.sparkSession
     folder = os.path.join(root, f"batch_id={batch_id}")
-    if _exists(spark, os.path.join(folder, "_SUCCESS")):
-        return
-    df.write.mode("append").parquet(folder)
+    if not _finished(df.sparkSession, os.path.join(folder, "*")):
+        df.write.parquet(os.path.join(folder, f"attempt={uuid.uuid4().hex}"))
 
 
 def read_batches(spark: SparkSession, root: str, schema) -> DataFrame:
-    """All completed batch folders under ``root`` (empty when none yet)."""
-    if not _exists(spark, root):
+    """Rows of all finished batches under ``root`` (empty when none yet)."""
+    folders = _finished(spark, os.path.join(root, "batch_id=*", "*"))
+    if not folders:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(root)
+    return spark.read.schema(schema).option("basePath", root).parquet(*folders).drop("attempt")
 
 
 def stream_source(spark: SparkSession, path: str) -> tuple[str, dict]:
