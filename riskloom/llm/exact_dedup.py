@@ -17,8 +17,13 @@ from riskloom.session import run_folder
 from riskloom.streaming.sinks import read_batches, write_batch_once
 
 WHITE_SPACE = r"\x20\x09-\x0D"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+# State on disk; many small stores neither reserve space ahead nor upload whole snapshots per batch.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def normalized(text: str) -> Column:
@@ -35,14 +40,16 @@ def _seen_digests(spark: SparkSession, folder: str) -> DataFrame:
     arriving = spark.readStream.schema("doc_id long, text_sha256 string, file string").parquet(f"{folder}/digests")
     state = arriving.groupBy("text_sha256").agg(F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "file"))
                                                 .alias("first"), F.count("*").alias("group_size"))
-    before = spark.conf.get(_PROVIDER, None)
-    spark.conf.set(_PROVIDER, _ROCKSDB)
+    before = {name: spark.conf.get(name, None) for name in _STATE_SETTINGS}
+    for name, value in _STATE_SETTINGS.items():
+        spark.conf.set(name, value)
     try:
         (state.writeStream.outputMode("update").option("checkpointLocation", f"{folder}/state")
          .foreachBatch(lambda changed, batch: write_batch_once(changed, f"{folder}/seen", batch))
          .trigger(availableNow=True).start().awaitTermination())
     finally:
-        spark.conf.unset(_PROVIDER) if before is None else spark.conf.set(_PROVIDER, before)
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
     updates = read_batches(spark, f"{folder}/seen", state.schema)
     return updates.groupBy("text_sha256").agg(F.min("first").alias("first"), F.max("group_size").alias("group_size"))
 
