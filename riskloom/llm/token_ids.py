@@ -11,10 +11,12 @@ import re
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-KNOWN_PIECES = 600_000
+KNOWN_PIECES = 1_000_000
+TEXTS_AT_ONCE = 200
 # A space between white space may belong to one longer token, so such texts are encoded whole.
 _UNSAFE_SPACE = re.compile(r"\s \s")
 
@@ -36,21 +38,20 @@ class PieceMemory:
         self.special = special
         self.known: dict[str, bytes] = {}
 
-    def encode(self, text: str) -> bytes:
-        if not text:
-            return b""
-        if _UNSAFE_SPACE.search(text) or any(s in text for s in self.special):
-            return self.encode_many([text])[0]
-        first, *rest = text.split(" ")
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Ids of each text; new pieces of all of them are encoded together."""
         known = self.known
-        new = [piece for piece in rest if piece not in known]
-        if new:
-            if len(known) + len(new) > KNOWN_PIECES:
-                known.clear()
-                new = rest
-            new = list(dict.fromkeys(new))
-            known.update(zip(new, self.encode_many([" " + piece for piece in new])))
-        return (self.encode_many([first])[0] if first else b"") + b"".join(map(known.__getitem__, rest))
+        cut = [None if _UNSAFE_SPACE.search(t) or any(s in t for s in self.special) else t.split(" ") for t in texts]
+        seen = {piece for pieces in cut if pieces for piece in pieces[1:]}
+        new = [piece for piece in seen if piece not in known]
+        if len(known) + len(new) > KNOWN_PIECES:
+            known.clear()
+            new = list(seen)
+        alone = [t if pieces is None else pieces[0] for t, pieces in zip(texts, cut)]
+        found = self.encode_many(alone + [" " + piece for piece in new])
+        known.update(zip(new, found[len(texts):]))
+        return [first if not pieces else first + b"".join([known[piece] for piece in pieces[1:]])
+                for first, pieces in zip(found, cut)]
 
 
 class LibraryEncoder:
@@ -66,31 +67,27 @@ class LibraryEncoder:
         self.tokenizer.no_padding()
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         vocabulary = self.tokenizer.get_vocab()
-        size = max(vocabulary.values()) + 1
-        self.packed = [i.to_bytes(4, "little") for i in range(size)]
-        self.widths = [0] * size
+        self.widths = np.zeros(max(vocabulary.values()) + 1, dtype=np.int64)
         for token, i in vocabulary.items():
             self.widths[i] = len(token)  # byte-level tokens have one character per byte
 
     def encode_many(self, texts: list[str]) -> list[bytes]:
-        joined = [len(texts) > 1 and t[0] == " " and t[1:] == t.strip() != "" for t in texts]
+        joined = [len(texts) > 1 and t[:1] == " " and t[1:] == t.strip() != "" for t in texts]
         together = [t for t, j in zip(texts, joined) if j]
         groups = [together[i:i + 100] for i in range(0, len(together), 100)]
         alone = [t for t, j in zip(texts, joined) if not j]
         found = self.tokenizer.encode_batch_fast(["".join(g) for g in groups] + alone, add_special_tokens=False)
-        ids = [e.ids for e in found]
-        apart = iter([b"".join([self.packed[i] for i in x]) for x in ids[len(groups):]])
-        cut = (piece for group, x in zip(groups, ids) for piece in self._cut(group, x))
-        return [next(cut) if j else next(apart) for j in joined]
+        apart = iter([np.array(e.ids, dtype="<u4").tobytes() for e in found[len(groups):]])
+        cut = iter(self._cut(together, [i for e in found[:len(groups)] for i in e.ids]))
+        return [next(cut if j else apart) for j in joined]
 
-    def _cut(self, pieces: list[str], ids: list[int]) -> Iterator[bytes]:
-        at = 0
-        for piece in pieces:
-            left, start = len(piece.encode()), at
-            while left > 0:
-                left -= self.widths[ids[at]]
-                at += 1
-            yield b"".join([self.packed[i] for i in ids[start:at]])
+    def _cut(self, pieces: list[str], ids: list[int]) -> list[bytes]:
+        """The ids of each piece, from the ids of all pieces in a row."""
+        numbers = np.array(ids, dtype="<u4")
+        ends = np.cumsum([len(piece.encode()) for piece in pieces], dtype=np.int64)
+        places = 4 * (np.searchsorted(np.cumsum(self.widths[numbers]), ends) + 1)
+        packed = numbers.tobytes()
+        return [packed[a:b] for a, b in zip([0, *places.tolist()], places.tolist())]
 
 
 @lru_cache(maxsize=2)
@@ -114,8 +111,8 @@ def map_token_ids(path: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(definition).encode
         for batch in batches:
-            for start in range(0, batch.num_rows, 500):
-                part = batch.slice(start, 500)
-                ids = pa.array([encode(text or "") for text in part.column(1).to_pylist()], pa.binary())
+            for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                part = batch.slice(start, TEXTS_AT_ONCE)
+                ids = pa.array(encode([text or "" for text in part.column(1).to_pylist()]), pa.binary())
                 yield pa.RecordBatch.from_arrays([part.column(0), ids], ["doc_id", "ids"])
     return run

@@ -38,7 +38,8 @@ def expected(library, texts):
 
 def test_piecewise_ids_equal_the_library(library, texts):
     found = encoder(read_definition(tokenizer_file()))
-    assert [np.frombuffer(found.encode(t), dtype="<u4").tolist() for t in texts] == expected(library, texts)
+    assert [np.frombuffer(x, dtype="<u4").tolist() for x in found.encode(texts)] == expected(library, texts)
+    assert [np.frombuffer(found.encode([t])[0], dtype="<u4").tolist() for t in texts] == expected(library, texts)
 
 
 def test_trie_encodes_every_vocabulary_entry_and_text(library, texts):
