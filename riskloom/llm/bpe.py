@@ -15,6 +15,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,6 +45,8 @@ class TrieEncoder:
                     if all(c in to_byte for c in token)}
         self.special = {t["content"]: t["id"] for t in content["added_tokens"]}
         self.bytes = {i: token for token, i in self.ids.items()} | {i: t.encode() for t, i in self.special.items()}
+        self.by_id = pa.array([self.bytes.get(i, b"") for i in range(max(self.bytes) + 1)], pa.binary())
+        self.packed = {i: i.to_bytes(4, "little") for i in self.bytes}
         self.longest = max(map(len, self.ids))
         self.rank: dict[tuple[int, int], int] = {}
         self.halves: dict[int, tuple[int, int, int]] = {}
@@ -107,12 +110,16 @@ class TrieEncoder:
             cut.append([w for part in parts for w in
                         ([part] if part in self.special else [x.encode() for x in WORDS.findall(part)])])
         words = self.encode_words({w for text in cut for w in text if isinstance(w, bytes)})
-        return [np.array([i for w in text for i in (words[w] if isinstance(w, bytes) else [self.special[w]])],
-                         dtype="<u4").tobytes() for text in cut]
+        packed = {w: b"".join([self.packed[i] for i in ids]) for w, ids in words.items()}
+        packed.update((word, self.packed[i]) for word, i in self.special.items())
+        return [b"".join([packed[w] for w in text]) for text in cut]
 
-    def decode(self, ids: list[int]) -> str:
+    def decode(self, ids: pa.Array) -> str:
         """Text of ids; bytes that are no UTF-8 become replacement characters."""
-        return b"".join(map(self.bytes.__getitem__, ids)).decode("utf-8", "replace")
+        if not len(ids):
+            return ""
+        return pc.binary_join(pa.ListArray.from_arrays([0, len(ids)], self.by_id.take(ids)), b"")[0].as_py().decode(
+            "utf-8", "replace")
 
 
 @lru_cache(maxsize=2)
@@ -149,7 +156,7 @@ def decode_documents(encoded: DataFrame, tokenizer: str) -> DataFrame:
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
                 part = batch.slice(start, 500)
-                texts = pa.array([decode(ids or []) for ids in part.column("ids").to_pylist()], pa.string())
+                texts = pa.array([decode(ids.values if ids.is_valid else []) for ids in part.column("ids")], pa.string())
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("ids"), texts],
                                                  ["doc_id", "ids", "decoded"])
     return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id long, ids array<int>, decoded string")
