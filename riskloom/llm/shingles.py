@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from bisect import bisect_left
 from functools import lru_cache
+from math import ceil, exp, sqrt
 
 import numpy as np
 
@@ -71,7 +72,9 @@ class SizeBands:
     A set can only reach the threshold with sets of its own or a neighbouring band.  The
     sets of a band and of the band below are cut into the same hash ranges: one more than
     the number of elements in which two linked sets can differ, plus ``spare`` ones, so a
-    linked pair agrees on a range with elements unless more than ``spare`` are empty.
+    linked pair agrees on a range with elements unless more than ``spare`` are empty.  There are
+    as many spare ranges as the smallest of these sets usually leaves empty, because a set with
+    more of them needs far more names.
     """
 
     def __init__(self, percent: int):
@@ -92,7 +95,10 @@ class SizeBands:
         while band >= len(self.highs):
             self._grow()
         least = 2 * self.highs[band] * (100 - self.percent) // (100 + self.percent) + 1
-        spare = 0 if least < 12 else least // 50 + 1
+        spare, smallest = 0, self.highs[band] * (self.percent / 100) ** 2
+        for _ in range(5 if least >= 12 else 0):
+            empty = (least + spare) * exp(-smallest / (least + spare))
+            spare = ceil(empty + 2 * sqrt(empty))
         return least + spare, spare
 
 
