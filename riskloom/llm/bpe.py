@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.llm.tables import read
-from riskloom.llm.token_ids import TEXTS_AT_ONCE, PieceMemory, read_definition, tokenizer_file
+from riskloom.llm.token_ids import PieceMemory, read_definition, text_slices, tokenizer_file
 
 # How byte-level tokenizers cut a text into words before merging.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -138,11 +138,10 @@ def encode_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = _worker(definition)[1].encode
         for batch in batches:
-            for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
-                part = batch.slice(start, TEXTS_AT_ONCE)
-                found = encode([text or "" for text in part.column(1).to_pylist()])
-                ends = np.cumsum([0, *(len(x) // 4 for x in found)]).astype(np.int32)
-                ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(found), dtype="<i4")))
+            for part in text_slices(batch, 1):
+                found = encode(part.column(1))
+                ends = np.cumsum(np.append(0, pc.binary_length(found).to_numpy() // 4), dtype=np.int32)
+                ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(found.to_pylist()), dtype="<i4")))
                 yield pa.RecordBatch.from_arrays([part.column(0), ids], ["doc_id", "ids"])
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, "doc_id long, ids array<int>")
 

@@ -13,10 +13,11 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 KNOWN_PIECES = 1_000_000
-TEXTS_AT_ONCE = 200
+BYTES_AT_ONCE = 8_000_000
 # A space between white space may belong to one longer token, so such texts are encoded whole.
 _UNSAFE_SPACE = re.compile(r"\s \s")
 
@@ -38,20 +39,40 @@ class PieceMemory:
         self.special = special
         self.known: dict[str, bytes] = {}
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Ids of each text; new pieces of all of them are encoded together."""
-        known = self.known
-        cut = [None if _UNSAFE_SPACE.search(t) or any(s in t for s in self.special) else t.split(" ") for t in texts]
-        seen = {piece for pieces in cut if pieces for piece in pieces[1:]}
-        new = [piece for piece in seen if piece not in known]
-        if len(known) + len(new) > KNOWN_PIECES:
-            known.clear()
-            new = list(seen)
-        alone = [t if pieces is None else pieces[0] for t, pieces in zip(texts, cut)]
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """Ids of each text (null: none); new pieces of all of them are encoded together."""
+        whole = texts.fill_null("").to_pylist()
+        uncut = [bool(_UNSAFE_SPACE.search(t)) or any(s in t for s in self.special) for t in whole]
+        cut = pc.split_pattern(pc.if_else(pa.array(uncut, pa.bool_()), "", texts.fill_null("")), " ")
+        starts = cut.offsets.to_numpy()
+        later = np.ones(starts[-1], dtype=bool)
+        later[starts[:-1]] = False
+        pieces = cut.values.filter(pa.array(later)).dictionary_encode()
+        distinct = pieces.dictionary.to_pylist()
+
+        new = [piece for piece in distinct if piece not in self.known]
+        if len(self.known) + len(new) > KNOWN_PIECES:
+            self.known.clear()
+            new = distinct
+        alone = [t if u else t.partition(" ")[0] for t, u in zip(whole, uncut)]
         found = self.encode_many(alone + [" " + piece for piece in new])
-        known.update(zip(new, found[len(texts):]))
-        return [first if not pieces else first + b"".join([known[piece] for piece in pieces[1:]])
-                for first, pieces in zip(found, cut)]
+        self.known.update(zip(new, found[len(whole):]))
+
+        table = pa.array(found[:len(whole)] + [self.known[piece] for piece in distinct], pa.binary())
+        places = np.empty(len(later), dtype=np.int32)
+        places[~later] = np.arange(len(whole))
+        places[later] = pieces.indices.to_numpy() + len(whole)
+        return pc.binary_join(pa.ListArray.from_arrays(cut.offsets, table.take(pa.array(places))), b"")
+
+
+def text_slices(batch: pa.RecordBatch, column: int) -> Iterator[pa.RecordBatch]:
+    """The batch in slices of about ``BYTES_AT_ONCE`` bytes of text, or of one longer text."""
+    sizes = pc.binary_length(batch.column(column)).fill_null(0).to_numpy(zero_copy_only=False)
+    group = np.cumsum(sizes, dtype=np.int64) // BYTES_AT_ONCE
+    cuts = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), batch.num_rows]
+    for start, end in zip(cuts, cuts[1:]):
+        if end > start:
+            yield batch.slice(start, end - start)
 
 
 class LibraryEncoder:
@@ -111,8 +132,6 @@ def map_token_ids(path: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(definition).encode
         for batch in batches:
-            for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
-                part = batch.slice(start, TEXTS_AT_ONCE)
-                ids = pa.array(encode([text or "" for text in part.column(1).to_pylist()]), pa.binary())
-                yield pa.RecordBatch.from_arrays([part.column(0), ids], ["doc_id", "ids"])
+            for part in text_slices(batch, 1):
+                yield pa.RecordBatch.from_arrays([part.column(0), encode(part.column(1))], ["doc_id", "ids"])
     return run

@@ -6,6 +6,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -38,8 +39,8 @@ def expected(library, texts):
 
 def test_piecewise_ids_equal_the_library(library, texts):
     found = encoder(read_definition(tokenizer_file()))
-    assert [np.frombuffer(x, dtype="<u4").tolist() for x in found.encode(texts)] == expected(library, texts)
-    assert [np.frombuffer(found.encode([t])[0], dtype="<u4").tolist() for t in texts] == expected(library, texts)
+    assert [np.frombuffer(x, dtype="<u4").tolist() for x in found.encode(pa.array(texts)).to_pylist()] == expected(library, texts)
+    assert [np.frombuffer(found.encode(pa.array([t]))[0].as_py(), dtype="<u4").tolist() for t in texts] == expected(library, texts)
 
 
 def test_trie_encodes_every_vocabulary_entry_and_text(library, texts):
