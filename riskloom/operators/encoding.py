@@ -368,7 +368,10 @@ def smoothed_woe_table(df: DataFrame, features: list[str], label: str, epsilon:
 
 
 class WoEEncoder(Estimator, PersistentStage):
-    """Fits the smoothed WoE map of ``features`` against a 0/1 ``labelCol``; adds ``<f>_woe``."""
+    """Fits the smoothed WoE map of ``features`` against a 0/1 ``labelCol``; adds ``<f>_woe``.
+
+    Without a list of features every text column but the label is encoded.
+    """
 
     features = Param(Params._dummy(), "features", "category columns", TypeConverters.toListString)
     labelCol = Param(Params._dummy(), "labelCol", "0/1 target", TypeConverters.toString)
@@ -378,10 +381,14 @@ class WoEEncoder(Estimator, PersistentStage):
                  epsilon: float = WOE_EPSILON):
         super().__init__()
         self._setDefault(features=[], labelCol="is_high_risk", epsilon=WOE_EPSILON)
-        self._set(features=features or [], labelCol=labelCol, epsilon=epsilon)
+        self._set(labelCol=labelCol, epsilon=epsilon)
+        if features is not None:
+            self._set(features=features)
 
     def _fit(self, df: DataFrame) -> "WoEEncoderModel":
-        feats = [f for f in self.getOrDefault("features") if f in df.columns]
+        texts = [name for name, kind in df.dtypes if kind == "string" and name != self.getOrDefault("labelCol")]
+        wanted = self.getOrDefault("features") if self.isSet("features") else texts
+        feats = [f for f in wanted if f in df.columns]
         model = WoEEncoderModel()
         model.features = feats
         if not feats:

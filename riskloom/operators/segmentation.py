@@ -40,6 +40,19 @@ class RFMSegmenter:
         self.centroids: list[list[float]] = []
         self.training_cost: float | None = None
 
+    def state(self) -> dict:
+        """The fitted scaler and centroids as plain values, for ``from_state``."""
+        return {"means": self.means, "stds": self.stds, "centroids": self.centroids,
+                "training_cost": self.training_cost}
+
+    @classmethod
+    def from_state(cls, state: dict) -> "RFMSegmenter":
+        """A fitted segmenter again; it assigns customers as the saved one did."""
+        segmenter = cls(n_clusters=len(state["centroids"]))
+        segmenter.means, segmenter.stds = state["means"], state["stds"]
+        segmenter.centroids, segmenter.training_cost = state["centroids"], state["training_cost"]
+        return segmenter
+
     def _scaled(self, rfm: DataFrame) -> DataFrame:
         cols = {}
         for c, m, s in zip(RFM, self.means, self.stds):

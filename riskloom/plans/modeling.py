@@ -26,9 +26,12 @@ ENGINEERED_COLUMNS = [
 LABEL_COLUMNS = ["is_high_risk", "Cluster", "Recency", "Frequency", "Monetary"]
 
 
-def feature_pipeline(woe_features: list[str] | None = None, label: str = "is_high_risk") -> Pipeline:
+def feature_pipeline(woe_features: list[str] | None = None, label: str = "is_high_risk",
+                     time_col: str = "TransactionStartTime", customer_col: str = "CustomerId",
+                     value_col: str = "Value") -> Pipeline:
     """Calendar parts -> customer aggregates -> WoE encoding, as one ``pyspark.ml`` pipeline."""
-    stages = [encoding.CalendarFeatures(withDate=False), encoding.CustomerAggregates()]
+    stages = [encoding.CalendarFeatures(inputCol=time_col, withDate=False),
+              encoding.CustomerAggregates(groupCol=customer_col, valueCol=value_col)]
     feats = WOE_FEATURES if woe_features is None else woe_features
     if feats:
         stages.append(encoding.WoEEncoder(feats, labelCol=label))
@@ -41,9 +44,17 @@ def attach_label(typed: DataFrame, labels: DataFrame) -> DataFrame:
         .select(*typed.columns, "is_high_risk")
 
 
-def fit_features(typed: DataFrame, seg: Segmentation) -> PipelineModel:
-    """Fit the feature model once on the labelled transactions."""
-    return feature_pipeline().fit(attach_label(typed, seg.customers))
+def fit_features(typed: DataFrame, seg: Segmentation, woe_features: list[str] | None = None) -> PipelineModel:
+    """The fitted stages of ``feature_pipeline`` for the transactions and their customers' labels.
+
+    Each stage is fitted on the columns it needs: the customer aggregates straight from the
+    transactions, so a customer with many rows is pre-aggregated in every task, and only the
+    encoded categories are joined to the labels.
+    """
+    features = WOE_FEATURES if woe_features is None else woe_features
+    categories = attach_label(typed.select("CustomerId", *features), seg.customers)
+    return PipelineModel([encoding.CalendarFeatures(withDate=False), encoding.CustomerAggregates().fit(typed),
+                          encoding.WoEEncoder(features).fit(categories)])
 
 
 def run_engineered_features(spark: SparkSession, data_dir: str, out_dir: str) -> tuple[DataFrame, Segmentation]:
@@ -63,23 +74,22 @@ def engineered_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.select(*ENGINEERED_COLUMNS)
 
 
-def join_labels(features: DataFrame, labels: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(labelled rows, count of dropped rows): inner join to the customer labels by CustomerId."""
+def join_labels(features: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows of labelled customers, with the label columns."""
     right = labels.select("CustomerId", *LABEL_COLUMNS)
-    labelled = features.join(right, "CustomerId", "inner").select(*features.columns, *LABEL_COLUMNS)
-    dropped = features.join(right, "CustomerId", "left_anti").agg(F.count(F.lit(1)).alias("dropped_rows"))
-    return labelled, dropped
+    return features.join(right, "CustomerId", "inner").select(*features.columns, *LABEL_COLUMNS)
 
 
 def run_modeling_table(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Engineered features joined to the proxy label and RFM values, written as the modelling table."""
     features, seg = run_engineered_features(spark, data_dir, out_dir)
-    labelled, dropped = join_labels(features.select(*ENGINEERED_COLUMNS), seg.customers)
-    write_table(labelled, os.path.join(out_dir, "modeling_table"))
-    write_table(dropped, os.path.join(out_dir, "unlabelled_rows"))
-    n = spark.read.parquet(os.path.join(out_dir, "unlabelled_rows")).first()["dropped_rows"]
-    log.info("modelling table: %d rows dropped for lack of a label", n)
-    return spark.read.parquet(os.path.join(out_dir, "modeling_table"))
+    write_table(join_labels(features.select(*ENGINEERED_COLUMNS), seg.customers), os.path.join(out_dir, "modeling_table"))
+    table = spark.read.parquet(os.path.join(out_dir, "modeling_table"))
+    # a customer has one label row, so the written row counts tell how many rows had none
+    dropped = features.count() - table.count()
+    write_table(spark.createDataFrame([(dropped,)], "dropped_rows long"), os.path.join(out_dir, "unlabelled_rows"))
+    log.info("modelling table: %d rows dropped for lack of a label", dropped)
+    return table
 
 
 def modeling_table(spark: SparkSession, data_dir: str) -> DataFrame:

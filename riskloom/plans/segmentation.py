@@ -59,15 +59,18 @@ def run_rfm_segmentation(spark: SparkSession, data_dir: str, out_dir: str) -> Se
     result = segment(inputs.transactions(spark, data_dir))
     write_table(result.customers, os.path.join(out_dir, "rfm_labels"))
     write_table(result.summary, os.path.join(out_dir, "cluster_summary"))
-    state = {"means": result.segmenter.means, "stds": result.segmenter.stds,
-             "centroids": result.segmenter.centroids, "training_cost": result.segmenter.training_cost,
-             "set_aside_customers": result.set_aside}
+    state = {**result.segmenter.state(), "set_aside_customers": result.set_aside}
     spark.createDataFrame([(json.dumps(state),)], "segmenter string").coalesce(1) \
         .write.mode("errorifexists").text(os.path.join(out_dir, "segmenter"))
     result.customers = spark.read.parquet(os.path.join(out_dir, "rfm_labels"))
     return result
 
 
+def load_segmenter(spark: SparkSession, out_dir: str) -> seg_ops.RFMSegmenter:
+    """The segmenter that ``run_rfm_segmentation`` saved, to place new customers in the same segments."""
+    return seg_ops.RFMSegmenter.from_state(json.loads(spark.read.text(os.path.join(out_dir, "segmenter")).first()[0]))
+
+
 def rfm_segmentation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers with R, F, M, their k-means segment and the proxy high-risk label."""
     return run_rfm_segmentation(spark, data_dir, run_folder(spark, "rfm_segmentation")).customers

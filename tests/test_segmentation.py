@@ -8,6 +8,7 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
+from riskloom.operators import encoding
 from riskloom.operators import segmentation as seg_ops
 from riskloom.plans import inputs, modeling
 from riskloom.plans import segmentation as segp
@@ -93,6 +94,28 @@ def test_planted_clusters_are_recovered(spark):
     assert out.select("Cluster").distinct().count() == 3
 
 
+def test_saved_segmenter_places_customers_alike(spark, sf_small, scratch_dir):
+    out_dir = os.path.join(scratch_dir, "segments")
+    customers = segp.run_rfm_segmentation(spark, sf_small, out_dir).customers
+    again = segp.load_segmenter(spark, out_dir).transform(customers.drop("Cluster"))
+    assert again.select("CustomerId", "Cluster").exceptAll(customers.select("CustomerId", "Cluster")).count() == 0
+
+
+def test_missing_or_infinite_rfm_is_rejected(spark):
+    for bad in (None, float("inf"), float("nan")):
+        df = spark.createDataFrame([("a", 1, 2, bad), ("b", 2, 1, 1.0), ("c", 3, 1, 2.0)],
+                                   "CustomerId string, Recency long, Frequency long, Monetary double")
+        with pytest.raises(ValueError):
+            seg_ops.RFMSegmenter(n_init=1).fit(df)
+
+
+def test_weight_of_evidence_finds_text_columns(spark):
+    df = spark.createDataFrame([("a", "x", 1.0, 1), ("b", "x", 2.0, 0), ("a", "y", 3.0, 1), ("a", "y", 4.0, 0)],
+                               "first string, second string, amount double, is_high_risk int")
+    assert encoding.WoEEncoder().fit(df).transform(df).columns == [*df.columns, "first_woe", "second_woe"]
+    assert encoding.WoEEncoder([]).fit(df).transform(df).columns == df.columns
+
+
 def test_modeling_table_and_saved_feature_model(spark, sf_small, scratch_dir):
     out_dir = os.path.join(scratch_dir, "model")
     table = modeling.run_modeling_table(spark, sf_small, out_dir)
