@@ -22,13 +22,22 @@ from riskloom.session import run_folder
 BUCKET_BITS = 20
 LENGTHS = (3, 4, 5)
 FEATURES = 1500
+BYTES_AT_ONCE = 200_000  # of a long text
 CLEAN_WEIGHT = 0.8  # share of the training weight on clean texts, so that few of them are rejected
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
 def gram_buckets(text: str) -> np.ndarray:
     """Bucket of every character n-gram of the lower-cased text, in bytes, with its edges padded."""
-    data = np.frombuffer(b" " + text.lower().encode("utf-8", "surrogatepass") + b" ", dtype=np.uint8).astype(np.uint64)
+    return _byte_buckets(_padded(text))
+
+
+def _padded(text: str) -> bytes:
+    return b" " + text.lower().encode("utf-8", "surrogatepass") + b" "
+
+
+def _byte_buckets(text: bytes) -> np.ndarray:
+    data = np.frombuffer(text, dtype=np.uint8).astype(np.uint64)
     found, total = [], np.zeros(len(data), dtype=np.uint64)
     for length in range(1, max(LENGTHS) + 1):
         if len(data) < length:
@@ -74,8 +83,10 @@ class ToxicityModel:
         if self._table is None:
             self._table = np.zeros(1 << BUCKET_BITS, dtype=np.int16)
             self._table[self.buckets] = np.arange(1, len(self.buckets) + 1)
-        hits = self._table[gram_buckets(text or "")]
-        return float(sigmoid(self.intercept + self.weights[np.unique(hits[hits > 0]) - 1].sum()))
+        data, found = _padded(text or ""), np.zeros(len(self.buckets) + 1, dtype=bool)
+        for start in range(0, len(data), BYTES_AT_ONCE):  # parts overlap, so that no n-gram is lost between them
+            found[self._table[_byte_buckets(data[start:start + BYTES_AT_ONCE + max(LENGTHS) - 1])]] = True
+        return float(sigmoid(self.intercept + self.weights[found[1:]].sum()))
 
 
 def fit_toxicity(sample: DataFrame) -> ToxicityModel:

@@ -7,9 +7,11 @@ import re
 from collections import Counter
 from math import log10
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from riskloom.llm import toxicity
 from riskloom.llm.exact_dedup import exact_duplicates
 from riskloom.llm.html_text import main_text
 from riskloom.llm.labelled import labelled_sample
@@ -116,3 +118,10 @@ def test_main_text():
     assert main_text(page) == ("Big & small\nFirst paragraph with many words in it, and more of them.\nNo.\n"
                                "Last paragraph has enough words to count as text.\nEnd")
     assert main_text(None) == main_text("") == main_text("<nav>x</nav>") == ""
+
+
+def test_long_texts_are_scored_whole():
+    text = "".join(chr(97 + i * i % 23) + " " * (i % 7 == 0) for i in range(toxicity.BYTES_AT_ONCE + 500)) + "rare end"
+    buckets = np.unique(toxicity.gram_buckets(text))
+    model = toxicity.ToxicityModel(buckets, np.full(len(buckets), 1 / len(buckets)), -1.0)
+    assert model.score(text) == pytest.approx(0.5)
