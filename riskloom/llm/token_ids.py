@@ -16,8 +16,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-KNOWN_PIECES = 1_000_000
-BYTES_AT_ONCE = 8_000_000
+KNOWN_PIECES = 300_000
+BYTES_AT_ONCE = 2_000_000
 # A space between white space may belong to one longer token, so such texts are encoded whole.
 _UNSAFE_SPACE = re.compile(r"\s \s")
 
