@@ -50,15 +50,15 @@ def unpack_numbers(control: bytes, data: bytes, count: int) -> np.ndarray:
 def encode_block(doc_ids: list[int | None], ids: list[np.ndarray]) -> dict:
     """One block from documents' ids."""
     every = np.concatenate(ids)
-    table, places, counts = np.unique(every, return_inverse=True, return_counts=True)
-    order = np.argsort(-counts, kind="stable")
-    rank = np.empty(len(order), dtype=np.uint32)
-    rank[order] = np.arange(len(order), dtype=np.uint32)
-    control, data = pack_numbers(rank[places])
+    counts = np.bincount(every)
+    table = np.argsort(-counts, kind="stable")[:np.count_nonzero(counts)]
+    rank = np.zeros(len(counts), dtype=np.uint32)
+    rank[table] = np.arange(len(table), dtype=np.uint32)
+    control, data = pack_numbers(rank[every])
     return {"docs": len(ids), "tokens": len(every),
             "doc_ids": np.array([-1 if i is None else i for i in doc_ids], dtype="<i8").tobytes(),
             "lengths": np.array([len(x) for x in ids], dtype="<i8").tobytes(),
-            "id_table": table[order].astype("<u4").tobytes(), "control": control, "data": data}
+            "id_table": table.astype("<u4").tobytes(), "control": control, "data": data}
 
 
 def decode_block(block: dict) -> Iterator[tuple[int, np.ndarray]]:
