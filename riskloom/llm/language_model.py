@@ -1,10 +1,14 @@
 """Scoring texts with a weighted backoff automaton.
 
-Words of the training texts are counted in Spark.  The n-grams that are frequent enough
-become the automaton: a state remembers the last words, an arc reads the next word and adds
-its log-probability, and a failure arc drops the oldest word at a cost when no arc fits.
-Each text is read once from left to right.  The automaton has a bounded size; words too rare
-for it are read in the state without memory, and their exact counts are joined to the texts.
+Words and n-grams of the training texts are counted in Spark, and every n-gram that occurs at
+least twice becomes an arc, whatever the size of the corpus.  A state remembers the last words,
+an arc reads the next word and adds its log-probability, and a failure arc drops the oldest
+word at a cost when no arc fits.  States and arcs are tables keyed by 64-bit hashes.
+
+Which arcs a text takes depends on the n-grams at each place alone, so the weights are moved
+along the paths: each n-gram carries what it changes in the total, and the score of a text is
+the sum over its words and n-grams.  Common ones are looked up in each task; the others are
+joined to the texts.
 
 Words are lower-cased (A-Z) runs outside ``[\\x20\\x09-\\x0D]``; every text ends with an end token.
 """
@@ -13,6 +17,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from functools import reduce
 from math import log10
 
 import numpy as np
@@ -22,16 +27,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.llm.labelled import fold
+from riskloom.llm.shingles import mix, word_hashes
 from riskloom.llm.tables import read
 from riskloom.session import run_folder
 
 ORDER = 3
-MOST_WORDS = 1 << 20
-MOST_NGRAMS = 1 << 18
+LEAST_COUNT = 2
+MOST_COMMON = 1 << 20  # words, and n-grams of each order, that tasks look up themselves
 DISCOUNT = 0.5
 END = b"\n"  # no word can be a line break
-_WORD_BITS = 21
+_END_KEY = np.uint64(0x5851F42D4C957F2D)
+_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+_FILTER_BITS = 25
 _COUNTED_AT_ONCE = 400_000
+_PAIRS_AT_ONCE = 2_000_000
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -58,148 +67,113 @@ def count_words(texts: DataFrame) -> DataFrame:
     return texts.select("text").mapInArrow(_count_words, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-class FrequentNgrams:
-    """Frequent words and, for each longer order, the sorted keys of the frequent n-grams.
+def longer_keys(contexts: np.ndarray, rests: np.ndarray) -> np.ndarray:
+    """Keys of n-grams from those of their parts without the last and without the first word."""
+    return mix(contexts * _MULTIPLIER + rests)
 
-    The key of an n-gram joins the number of its first n - 1 words with its last word's number.
-    """
 
-    def __init__(self, words: dict[bytes, int]):
-        self.words = words
-        self.keys: list[np.ndarray] = []
-
-    def numbers(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
-        """Word numbers of a text (-1: not frequent) and, per place, the longest-order n-gram starting there."""
-        get = self.words.get
-        words = np.array([get(w, -1) for w in words_of(text)], dtype=np.int64)
-        grams = words
-        for width, keys in enumerate(self.keys, 1):
-            grams = self.find(keys, *self.pairs(grams, words, width))
-        return words, grams
-
-    @staticmethod
-    def pairs(grams: np.ndarray, words: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-        """Keys of the n-grams one word longer, and which of them have only frequent parts."""
-        if len(grams) < 2:
-            return np.empty(0, dtype=np.int64), np.empty(0, dtype=bool)
-        return (grams[:-1] << _WORD_BITS) | words[width:width + len(grams) - 1], (grams[:-1] >= 0) & (grams[1:] >= 0)
-
-    @staticmethod
-    def find(keys: np.ndarray, wanted: np.ndarray, possible: np.ndarray) -> np.ndarray:
-        if not len(keys):
-            return np.full(len(wanted), -1)
-        at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-        return np.where(possible & (keys[at] == wanted), at, -1)
-
-
-def count_longer(texts: DataFrame, known: FrequentNgrams, least: int) -> tuple[np.ndarray, np.ndarray]:
-    """Keys and counts of the n-grams one word longer than the known ones that occur ``least`` times."""
-    shared = texts.sparkSession.sparkContext.broadcast((known.words, known.keys))
-    width = len(known.keys) + 1
+def gram_keys(text: str | None, order: int) -> list[np.ndarray]:
+    """Keys of the n-grams of a text at each place, for every length up to ``order``."""
+    keys = [np.append(word_hashes(text or ""), _END_KEY)]
+    for _ in range(1, order):
+        keys.append(longer_keys(keys[-1][:-1], keys[-1][1:]))
+    return keys
+
+
+def _word_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        words = batch.column(0).to_pylist()
+        keys = np.full(len(words), _END_KEY)
+        text = b" ".join(w for w in words if w != END)
+        keys[[w != END for w in words]] = word_hashes(text.decode("utf-8", "surrogatepass"))
+        yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), batch.column(1)], ["key", "n"])
+
+
+class KeyFilter:
+    """Tells which keys may be in a table; keys it lets through by chance find no row there later."""
+
+    def __init__(self, keys: DataFrame):
+        at = F.shiftrightunsigned("key", 64 - _FILTER_BITS)
+        rows = keys.groupBy(F.shiftright(at, 6).alias("at")).agg(
+            F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(key, {64 - _FILTER_BITS}) & 63 as int))")).alias("bits")
+        ).toArrow()
+        self.bits = np.zeros(1 << (_FILTER_BITS - 6), dtype=np.uint64)
+        self.bits[rows["at"].to_numpy()] = rows["bits"].to_numpy().view(np.uint64)
+
+    def may_hold(self, keys: np.ndarray) -> np.ndarray:
+        at = keys >> np.uint64(64 - _FILTER_BITS)
+        return (self.bits[at >> np.uint64(6)] >> (at & np.uint64(63)) & np.uint64(1)).astype(bool)
+
+
+def count_ngrams(texts: DataFrame, order: int, shorter: DataFrame) -> DataFrame:
+    """``key``, ``context``, ``rest`` and count ``n`` of the n-grams that occur at least twice.
+
+    ``context`` and ``rest`` are the keys of the n-gram without its last and without its first
+    word; both are in ``shorter``, since a part occurs as often as the whole.
+    """
+    shared = texts.sparkSession.sparkContext.broadcast(KeyFilter(shorter))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = FrequentNgrams(shared.value[0])
-        found.keys = shared.value[1]
         waiting, size = [], 0
 
         def take() -> pa.RecordBatch:
-            keys, counts = np.unique(np.concatenate(waiting), return_counts=True)
-            return pa.RecordBatch.from_arrays([pa.array(keys), pa.array(counts.astype(np.int64))], ["key", "n"])
+            contexts, rests = (np.concatenate(x) for x in zip(*waiting))
+            _, first, counts = np.unique(longer_keys(contexts, rests), return_index=True, return_counts=True)
+            return pa.RecordBatch.from_arrays([pa.array(x.view(np.int64)) for x in (contexts[first], rests[first], counts)],
+                                              ["context", "rest", "n"])
 
         for batch in batches:
             for text in batch.column(0):
-                words, grams = found.numbers(text.as_py())
-                keys, possible = found.pairs(grams, words, width)
-                waiting.append(keys[possible])
-                size += len(waiting[-1])
-                if size > 4_000_000:
+                parts = gram_keys(text.as_py(), order - 1)[-1]
+                frequent = shared.value.may_hold(parts)
+                both = frequent[:-1] & frequent[1:]
+                waiting.append((parts[:-1][both], parts[1:][both]))
+                size += len(waiting[-1][0])
+                if size > _PAIRS_AT_ONCE:
                     yield take()
                     waiting, size = [], 0
         if size:
             yield take()
 
-    counted = (texts.select("text").mapInArrow(run, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-               .where(F.col("n") >= least).toPandas().sort_values("key"))
-    return counted["key"].to_numpy(np.int64), counted["n"].to_numpy(np.int64)
-
-
-class BackoffAutomaton:
-    """States, arcs and failure arcs over word numbers; state 0 remembers nothing."""
-
-    def __init__(self, unigrams: list[float]):
-        self.unigrams = unigrams
-        self.arcs: dict[int, tuple[float, int]] = {}
-        self.failure: list[tuple[float, int]] = [(0.0, 0)]
-        self.after_word: dict[int, int] = {}
-
-    def probability(self, state: int, word: int) -> float:
-        """Log10 probability of a word in a state."""
-        return self.step(state, word)[0]
-
-    def step(self, state: int, word: int) -> tuple[float, int]:
-        """Log10 probability of the next word, and the state after it."""
-        total = 0.0
-        while state:
-            arc = self.arcs.get((state << _WORD_BITS) | word)
-            if arc:
-                return total + arc[0], arc[1]
-            cost, state = self.failure[state]
-            total += cost
-        return total + self.unigrams[word], self.after_word.get(word, 0)
-
-    def read(self, words: list[int]) -> float:
-        """Log10 probability of a word sequence; rare words (-1) only cost their failure arcs here."""
-        total, state = 0.0, 0
-        for word in words:
-            if word < 0:
-                while state:
-                    cost, state = self.failure[state]
-                    total += cost
-            else:
-                gain, state = self.step(state, word)
-                total += gain
-        return total
-
-
-def build_automaton(unigrams: list[float], word_counts: list[int],
-                    longer: list[tuple[np.ndarray, np.ndarray]]) -> BackoffAutomaton:
-    """Absolute discounting: what frequent continuations leave of a state's mass pays for its failure arc."""
-    model = BackoffAutomaton(unigrams)
-    mask = (1 << _WORD_BITS) - 1
-    history_counts: list[int] | np.ndarray = word_counts
-    previous: dict[int, int] = {}  # state of each n-gram of the order below, by its number
-    last_word = lambda number, order: number if order == 1 else int(longer[order - 2][0][number]) & mask
-    for order, (keys, counts) in enumerate(longer, 1):
-        states: dict[int, int] = {}
-        for number in dict.fromkeys((keys >> _WORD_BITS).tolist()):
-            states[number] = len(model.failure)
-            if order == 1:
-                shorter = 0
-                model.after_word[number] = states[number]
-            else:
-                shorter = model.after_word.get(last_word(number, order), 0)
-                head = int(longer[order - 2][0][number])
-                above = previous[head >> _WORD_BITS]
-                gain, _ = model.arcs[(above << _WORD_BITS) | (head & mask)]
-                model.arcs[(above << _WORD_BITS) | (head & mask)] = gain, states[number]
-            model.failure.append((0.0, shorter))
-        seen: dict[int, list[float]] = {}
-        new = {}
-        for key, count in zip(keys.tolist(), counts.tolist()):
-            number, word = key >> _WORD_BITS, key & mask
-            state = states[number]
-            share = (count - DISCOUNT) / history_counts[number]
-            lower, after = model.step(model.failure[state][1], word)
-            total = seen.setdefault(state, [0.0, 0.0])
-            total[0] += share
-            total[1] += 10**lower
-            new[(state << _WORD_BITS) | word] = log10(share), after
-        for state, (used, lower) in seen.items():
-            left = max(1 - used, 1e-9) / max(1 - lower, 1e-9)
-            model.failure[state] = log10(left), model.failure[state][1]
-        model.arcs.update(new)
-        previous, history_counts = states, counts
-    return model
+    def with_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = longer_keys(*(batch.column(i).to_numpy().view(np.uint64) for i in (0, 1)))
+            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), *batch.columns], ["key", "context", "rest", "n"])
+
+    return (texts.select("text").mapInArrow(run, "context long, rest long, n long").groupBy("context", "rest")
+            .agg(F.sum("n").alias("n")).where(F.col("n") >= LEAST_COUNT)
+            .mapInArrow(with_keys, "key long, context long, rest long, n long"))
+
+
+def build_automaton(training: DataFrame, words: DataFrame, total: int, types: int, folder: str) -> DataFrame:
+    """``key``, count ``n`` and ``weight`` of every word and n-gram that changes a text's score.
+
+    Absolute discounting: what the arcs of a state leave of its mass pays for its failure arc.
+    A word or n-gram carries the failure cost of the state it leads to; an n-gram also carries
+    what its arc gains over the failure arc and the arc that reads its last word from there.
+    """
+    spark = training.sparkSession
+    words.mapInArrow(_word_keys, "key long, n long").withColumn("p", F.log10(F.col("n") / (total + types))).write.parquet(
+        f"{folder}/arcs1")
+    shorter, weights = spark.read.parquet(f"{folder}/arcs1"), []
+    for order in range(2, ORDER + 1):
+        counted = count_ngrams(training, order, shorter.where(F.col("n") >= LEAST_COUNT))
+        context = shorter.select(F.col("key").alias("context"), F.col("n").alias("context_n"))
+        rest = shorter.select(F.col("key").alias("rest"), F.col("p").alias("lower"))
+        (counted.join(context, "context").join(rest, "rest").drop("rest")
+         .withColumn("p", F.log10((F.col("n") - DISCOUNT) / F.col("context_n"))).write.parquet(f"{folder}/arcs{order}"))
+        arcs = spark.read.parquet(f"{folder}/arcs{order}")
+        left = lambda p: F.greatest(1 - F.sum(F.pow(F.lit(10.0), p)), F.lit(1e-9))
+        arcs.groupBy("context").agg(F.max("context_n").alias("context_n"), F.log10(left("p") / left("lower")).alias("failure")
+                                    ).write.parquet(f"{folder}/states{order}")
+        states = spark.read.parquet(f"{folder}/states{order}")
+        weights.append(states.select("context", "context_n", "failure").toDF("key", "n", "weight"))
+        weights.append(arcs.join(states.select("context", "failure"), "context").select(
+            "key", "n", (F.col("p") - F.col("lower") - F.col("failure")).alias("weight")))
+        shorter = arcs
+    reduce(DataFrame.union, weights).groupBy("key").agg(F.max("n").alias("n"), F.sum("weight").alias("weight")).write.parquet(
+        f"{folder}/weights")
+    return spark.read.parquet(f"{folder}/weights")
 
 
 def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
@@ -216,23 +190,23 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     count_words(training).write.parquet(f"{folder}/words")
     counts = spark.read.parquet(f"{folder}/words")
     total, kinds = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    # At most MOST_WORDS words can each hold this share of all tokens.
-    frequent = counts.where((F.col("n") * MOST_WORDS >= total) | (F.col("word") == F.lit(END))).orderBy(
-        F.desc("n"), "word").toPandas()
-    known = FrequentNgrams({bytes(w): i for i, w in enumerate(frequent["word"])})
-    word_counts = frequent["n"].tolist()
-    longer = []
-    for _ in range(2, ORDER + 1):
-        longer.append(count_longer(training, known, max(2, -(-total // MOST_NGRAMS))))
-        known.keys.append(longer[-1][0])
+    # At most MOST_COMMON words can each hold this share of all tokens, and so can n-grams of one length.
+    common = F.col("n") * MOST_COMMON >= total
+    frequent = counts.where(common | (F.col("word") == F.lit(END))).toPandas()
+    numbers = {bytes(w): i for i, w in enumerate(frequent["word"])}
     types = max(kinds, 1)
     plain = lambda n: log10((n or types) / (total + types))  # unseen words share the weight of one per distinct word
-    model = build_automaton([plain(n) for n in word_counts], word_counts, longer)
     base = lambda n: log10((n + 0.1) / (total + 0.1 * (kinds + 1)))
-    shared = spark.sparkContext.broadcast((known.words, model, np.array([base(n) for n in word_counts])))
+    weights = build_automaton(training, counts, total, types, folder)
+    near = weights.where(common).select("key", "weight").toPandas()
+    keys = near["key"].to_numpy(np.int64).view(np.uint64)
+    order = np.argsort(keys)
+    shared = spark.sparkContext.broadcast((
+        numbers, np.array([[base(n), plain(n)] for n in frequent["n"]]).reshape(-1, 2), keys[order],
+        near["weight"].to_numpy(np.float64)[order], KeyFilter(weights.where(~common))))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbers, automaton, bases = shared.value
+        numbers, values, common_keys, common_weights, others = shared.value
         row = TaskContext.get().partitionId() << 40
         for batch in batches:
             out = []
@@ -241,17 +215,24 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
                 found = [numbers.get(w, -1) for w in words]
                 rare = Counter(w for w, i in zip(words, found) if i < 0)
                 frequent = np.array([i for i in found if i >= 0], dtype=np.int64)
-                out.append((row, doc_id, len(words), len(frequent), float(bases[frequent].sum()) if len(frequent) else 0.0,
-                            automaton.read(found), list(rare), list(rare.values())))
+                sums = values[frequent].sum(axis=0) if len(frequent) else np.zeros(2)
+                grams = np.concatenate(gram_keys(text.as_py(), ORDER))
+                if len(common_keys):
+                    at = np.minimum(np.searchsorted(common_keys, grams), len(common_keys) - 1)
+                    here = common_keys[at] == grams
+                    sums[1] += common_weights[at[here]].sum()
+                    grams = grams[~here]
+                out.append((row, doc_id, len(words), len(frequent), float(sums[0]), float(sums[1]), list(rare),
+                            list(rare.values()), grams[others.may_hold(grams)].view(np.int64)))
                 row += 1
-            columns = [pa.int64()] * 4 + [pa.float64()] * 2 + [pa.list_(pa.binary()), pa.list_(pa.int32())]
+            columns = [pa.int64()] * 4 + [pa.float64()] * 2 + [pa.list_(pa.binary()), pa.list_(pa.int32()), pa.list_(pa.int64())]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), columns)] if out else
                                              [pa.array([], t) for t in columns],
-                                             ["row", "doc_id", "n_tokens", "n_known", "base", "read", "rare", "times"])
+                                             ["row", "doc_id", "n_tokens", "n_known", "base", "read", "rare", "times", "grams"])
 
     (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
         run, "row long, doc_id long, n_tokens long, n_known long, base double, read double, rare array<binary>, "
-             "times array<int>").write.parquet(f"{folder}/read"))
+             "times array<int>, grams array<long>").write.parquet(f"{folder}/read"))
     texts = spark.read.parquet(f"{folder}/read")
     rare = texts.select("row", F.explode(F.arrays_zip("rare", "times")).alias("x")).select(
         "row", F.col("x.rare").alias("word"), F.col("x.times").alias("times"))
@@ -261,11 +242,13 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
         F.sum(F.col("times") * F.log10((F.col("n") + 0.1) / (total + 0.1 * (kinds + 1)))).alias("more_base"),
         F.sum(F.col("times") * F.log10(F.when(F.col("n") > 0, F.col("n")).otherwise(types) / (total + types))).alias(
             "more_read"))
+    longer = (texts.select("row", F.explode("grams").alias("key")).join(weights.where(~common).select("key", "weight"), "key")
+              .select("row", "weight").repartition("row").groupBy("row").agg(F.sum("weight").alias("more_weight")))
     zero = lambda column: F.coalesce(column, F.lit(0))
-    return texts.drop("rare", "times").join(sums, "row", "left").select(
+    return texts.drop("rare", "times", "grams").join(sums, "row", "left").join(longer, "row", "left").select(
         "doc_id", "n_tokens", (F.col("n_known") + zero("more_known")).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"), (F.col("base") + zero("more_base")).alias("base_score"),
-        (F.col("read") + zero("more_read")).alias("score"))
+        (F.col("read") + zero("more_read") + zero("more_weight")).alias("score"))
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:

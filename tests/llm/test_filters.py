@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from riskloom.llm import toxicity
+from riskloom.llm import language_model, toxicity
 from riskloom.llm.exact_dedup import exact_duplicates
 from riskloom.llm.html_text import main_text
 from riskloom.llm.labelled import labelled_sample
@@ -108,6 +108,45 @@ def test_language_model_counts_and_order(docs, corpus):
     assert score_texts(docs, training.where("false")).where("n_known = 0 and score <= 0").count() == docs.count()
 
 
+@pytest.mark.parametrize("most_common", [1 << 20, 1])
+def test_language_model_keeps_repeated_ngrams_at_every_size(spark, monkeypatch, most_common):
+    monkeypatch.setattr(language_model, "MOST_COMMON", most_common)
+    rng = random.Random(2)
+    # Made-up texts: pairs that occur twice must count although the corpus holds 600,000 tokens.
+    texts = ["north wind brings cold rain", "the north wind brings snow", *(
+        " ".join(rng.choices("abcdefgh", k=3000)) for _ in range(200))]
+    rows = spark.createDataFrame(list(enumerate([*texts, "wind brings a new north", "brings north wind cold"])),
+                                 "doc_id long, text string")
+    training = rows.where(F.col("doc_id") < len(texts))
+    found = {r.doc_id: r.score for r in score_texts(rows.where("doc_id < 5 or doc_id > 201"), training).collect()}
+    counts = [Counter(g for t in texts for w in [words_of(t)] for g in zip(*(w[i:] for i in range(n)))) for n in (1, 2, 3)]
+    total, kinds = counts[0].total(), len(counts[0])
+    following = {}
+    for grams in counts[1:]:
+        for gram, n in grams.items():
+            if n >= 2:
+                following.setdefault(gram[:-1], []).append(gram)
+
+    def probability(gram):
+        """Of the last word after the others, not in logarithms."""
+        if len(gram) == 1:
+            return (counts[0][gram] or kinds) / (total + kinds)
+        n, context = counts[len(gram) - 1][gram], gram[:-1]
+        share = lambda g: (counts[len(g) - 1][g] - 0.5) / counts[len(g) - 2][g[:-1]]
+        if n >= 2:
+            return share(gram)
+        if context not in following:
+            return probability(gram[1:])
+        used = sum(map(share, following[context]))
+        lower = sum(probability(g[1:]) for g in following[context])
+        return max(1 - used, 1e-9) / max(1 - lower, 1e-9) * probability(gram[1:])
+
+    for row in rows.where(F.col("doc_id").isin(list(found))).collect():
+        words = words_of(row.text)
+        cached = {g: log10(probability(g)) for g in {tuple(words[max(0, i - 2):i + 1]) for i in range(len(words))}}
+        assert found[row.doc_id] == pytest.approx(sum(cached[tuple(words[max(0, i - 2):i + 1])] for i in range(len(words))))
+
+
 def test_main_text():
     page = """<html><head><title>t</title><style>p{}</style></head><body><header>Site</header><nav><a>Home</a></nav>
       <div class="cookie-notice">We use cookies to give you the best experience on this long page</div>
