@@ -2,9 +2,10 @@
 
 Parser events cut a page into lines, one per block element, and count the tags in each.
 The ratio of text to tags is smoothed over neighbouring lines; lines above a threshold mark
-the content, and every other line of the same section of the page belongs to it too, so a
-short paragraph in an article is kept.  Sections that are never content, such as menus and
-forms, are left out by their element or by the words in their class, id or role.
+the content.  The smallest part of the page that holds them all is the content region, and
+every line in it is kept, however short; so is every line of an article or main part.  Parts
+that are never content, such as menus and forms, are left out by their element or by the
+words in their class, id or role.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,26 +27,40 @@ INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i i
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 NEVER_CONTENT = set("head nav footer aside form script style noscript template iframe svg canvas object button select "
                     "textarea dialog menu".split())
-SECTIONS = set("html body article main section div td header".split())
 BOILERPLATE = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|alert|popup|modal|newsletter|subscribe|"
     r"nav\w*|menu|breadcrumbs?|sidebar|footer|header|masthead|share|social|related|comments?|replies|disqus|login|search|"
     r"widget|toolbar|pagination|contentinfo|complementary)(?:$|[\s_-])", re.IGNORECASE)
 
 
+def names_boilerplate(names: str) -> bool:
+    """Whether the class, id or role of an element marks it as something other than content."""
+    return bool(names) and bool(BOILERPLATE.search(names))
+
+
+class Element(NamedTuple):
+    """An open element; ``block`` numbers the innermost element around its text that is not inline."""
+
+    tag: str
+    never: bool  # hidden by an element or attribute, with all it holds
+    named: bool  # hidden by a name, with all it holds
+    block: int
+
+
 class PageLines(HTMLParser):
-    """Collects (section, tag count, text) for each line outside the parts that are never content."""
+    """Collects (block, tag count, text) for each line outside the parts that are never content."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool, int]] = [("", False, 0)]
-        self.sections, self.tags, self.parts = 0, 0, []
+        self.open = [Element("", False, False, 0)]
+        self.parents, self.in_article = [0], [False]  # of each block; a block has a higher number than its parent
+        self.tags, self.parts = 0, []
         self.lines: list[tuple[int, int, str]] = []
 
     def _end_line(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            self.lines.append((self.open[-1][2], self.tags, text))
+            self.lines.append((self.open[-1].block, self.tags, text))
         self.tags, self.parts = 0, []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -55,17 +71,17 @@ class PageLines(HTMLParser):
             self.parts.append(" ")
         if tag in VOID:
             return
-        _, hidden, section = self.open[-1]
-        names = " ".join(value or "" for key, value in attrs if key in ("class", "id", "role"))
-        inside = any(t in ("article", "main") for t, _, _ in self.open)
-        hidden = (hidden or tag in NEVER_CONTENT or (tag == "header" and not inside)
-                  or any(key == "hidden" for key, _ in attrs)
-                  or (tag not in ("html", "body", "article", "main") and bool(names) and bool(BOILERPLATE.search(names))))
-        if tag in SECTIONS:
-            self.sections += 1
-            # A plain division inside an article or main part belongs to that part.
-            section = section if inside and tag != "article" else self.sections
-        self.open.append((tag, hidden, section))
+        _, never, named, block = self.open[-1]
+        never = (never or tag in NEVER_CONTENT or (tag == "header" and not self.in_article[block])
+                 or any(key == "hidden" for key, _ in attrs))
+        boilerplate = names_boilerplate(" ".join(value or "" for key, value in attrs if key in ("class", "id", "role")))
+        if tag not in ("html", "body", "article", "main"):
+            named = named or boilerplate
+        if tag not in INLINE:
+            self.parents.append(block)
+            self.in_article.append(self.in_article[block] or tag in ("article", "main"))
+            block = len(self.parents) - 1
+        self.open.append(Element(tag, never, named, block))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -77,12 +93,12 @@ class PageLines(HTMLParser):
             self._end_line()
         self.tags += 1
         for depth in range(len(self.open) - 1, 0, -1):
-            if self.open[depth][0] == tag:
+            if self.open[depth].tag == tag:
                 del self.open[depth:]
                 break
 
     def handle_data(self, data: str) -> None:
-        if not self.open[-1][1]:
+        if not (self.open[-1].never or self.open[-1].named):
             self.parts.append(data)
 
     def finish(self) -> list[tuple[int, int, str]]:
@@ -106,6 +122,18 @@ def content_lines(ratios: np.ndarray) -> np.ndarray:
     return smooth >= (low + high) / 2
 
 
+def content_region(parents: list[int], blocks: list[int]) -> list[bool]:
+    """For each block of a page, whether it is in the smallest one that holds all the given blocks."""
+    top = blocks[0]
+    for block in blocks:
+        while block != top:  # the higher number cannot hold the other one
+            block, top = min(block, top), parents[max(block, top)]
+    inside = [False] * len(parents)
+    for block, parent in enumerate(parents):
+        inside[block] = block == top or inside[parent]
+    return inside
+
+
 def main_text(html: str | None) -> str:
     """Text of a page's content, one line per block; empty when there is none."""
     parser = PageLines()
@@ -114,11 +142,10 @@ def main_text(html: str | None) -> str:
     if not lines:
         return ""
     ratios = np.array([len(text) / (tags + 1) for _, tags, text in lines])
-    weight: dict[int, float] = {}
-    for (section, _, text), chosen in zip(lines, content_lines(ratios)):
-        weight[section] = weight.get(section, 0) + len(text) * bool(chosen)
-    most = max(weight.values())
-    return "\n".join(text for section, _, text in lines if weight[section] >= 0.2 * most)
+    # A line's own block is only a paragraph; what it belongs to is the block around it.
+    around = [parser.parents[block] for (block, _, _), chosen in zip(lines, content_lines(ratios)) if chosen]
+    inside = content_region(parser.parents, around)
+    return "\n".join(text for block, _, text in lines if inside[block] or parser.in_article[block])
 
 
 def extract_text(pages: DataFrame) -> DataFrame:

@@ -159,6 +159,15 @@ def test_main_text():
     assert main_text(None) == main_text("") == main_text("<nav>x</nav>") == ""
 
 
+def test_main_text_keeps_short_parts_of_the_content():
+    long = "This paragraph has more than enough words in it to stand out as text on any page."
+    blocks = ["A title", long, "Short.", long + " " + long, "End"]
+    nav = "<nav><a>Home</a></nav>"
+    assert main_text(f"{nav}<div>{''.join(f'<div>{b}</div>' for b in blocks)}</div>") == "\n".join(blocks)
+    assert main_text(f"{nav}<article><p>{long}</p><p>{long}</p></article><article><p>Brief.</p></article>") == (
+        f"{long}\n{long}\nBrief.")
+
+
 def test_long_texts_are_scored_whole():
     text = "".join(chr(97 + i * i % 23) + " " * (i % 7 == 0) for i in range(toxicity.BYTES_AT_ONCE + 500)) + "rare end"
     buckets = np.unique(toxicity.gram_buckets(text))
