@@ -27,15 +27,23 @@ INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i i
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 NEVER_CONTENT = set("head nav footer aside form script style noscript template iframe svg canvas object button select "
                     "textarea dialog menu".split())
+CLOSES_PARAGRAPH = set("address article aside blockquote center details dialog dir div dl fieldset figcaption figure footer "
+                       "form h1 h2 h3 h4 h5 h6 header hgroup hr main menu nav ol p pre search section summary table ul".split())
+# Elements that an opening tag ends without an end tag, and those beyond which it ends nothing.
+IMPLIED_ENDS = {tag: ({"p"}, {"table", "td", "th", "caption", "button", "object", "template"}) for tag in CLOSES_PARAGRAPH} | {
+    "li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
+    "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}), "tr": ({"tr"}, {"table"})}
 BOILERPLATE = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|alert|popup|modal|newsletter|subscribe|"
     r"nav\w*|menu|breadcrumbs?|sidebar|footer|header|masthead|share|social|related|comments?|replies|disqus|login|search|"
     r"widget|toolbar|pagination|contentinfo|complementary)(?:$|[\s_-])", re.IGNORECASE)
+# Names such as has-sidebar tell what stands beside or inside an element, not what it is.
+ABOUT_OTHERS = re.compile(r"(?:^|(?<=[\s_-]))(?:has|no|with|without)[_-]\S*", re.IGNORECASE)
 
 
 def names_boilerplate(names: str) -> bool:
     """Whether the class, id or role of an element marks it as something other than content."""
-    return bool(names) and bool(BOILERPLATE.search(names))
+    return bool(names) and bool(BOILERPLATE.search(ABOUT_OTHERS.sub("", names)))
 
 
 class Element(NamedTuple):
@@ -43,7 +51,7 @@ class Element(NamedTuple):
 
     tag: str
     never: bool  # hidden by an element or attribute, with all it holds
-    named: bool  # hidden by a name, with all it holds
+    named: bool  # hidden by a name, up to the next article or main part
     block: int
 
 
@@ -63,9 +71,19 @@ class PageLines(HTMLParser):
             self.lines.append((self.open[-1].block, self.tags, text))
         self.tags, self.parts = 0, []
 
+    def _end_implied(self, tag: str) -> None:
+        ended, limits = IMPLIED_ENDS.get(tag, ((), ()))
+        for depth in range(len(self.open) - 1, 0, -1) if ended else ():
+            if self.open[depth].tag in ended:
+                del self.open[depth:]
+                break
+            if self.open[depth].tag in limits:
+                break
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in INLINE:
             self._end_line()
+            self._end_implied(tag)
         self.tags += 1
         if tag == "br":
             self.parts.append(" ")
@@ -75,7 +93,9 @@ class PageLines(HTMLParser):
         never = (never or tag in NEVER_CONTENT or (tag == "header" and not self.in_article[block])
                  or any(key == "hidden" for key, _ in attrs))
         boilerplate = names_boilerplate(" ".join(value or "" for key, value in attrs if key in ("class", "id", "role")))
-        if tag not in ("html", "body", "article", "main"):
+        if tag in ("article", "main"):
+            named = named and boilerplate
+        elif tag not in ("html", "body"):
             named = named or boilerplate
         if tag not in INLINE:
             self.parents.append(block)

@@ -168,6 +168,15 @@ def test_main_text_keeps_short_parts_of_the_content():
         f"{long}\n{long}\nBrief.")
 
 
+def test_main_text_ends_hidden_parts_where_they_end():
+    long = "This paragraph has more than enough words in it to stand out as text on any page."
+    for names in ("content no-sidebar", "site has-sidebar"):
+        assert main_text(f'<div class="{names}"><p>{long}</p></div>') == long
+    assert main_text(f'<div class="sidebar-layout"><article><p>{long}</p></article><p>Links</p></div>') == long
+    assert main_text(f'<div id="comments"><article class="comment"><p>{long}</p></article></div>') == ""
+    assert main_text(f'<div><p class="ad">Buy<p>{long}<ul><li class="share">Share<li>Item</ul></div>') == f"{long}\nItem"
+
+
 def test_long_texts_are_scored_whole():
     text = "".join(chr(97 + i * i % 23) + " " * (i % 7 == 0) for i in range(toxicity.BYTES_AT_ONCE + 500)) + "rare end"
     buckets = np.unique(toxicity.gram_buckets(text))
