@@ -7,6 +7,8 @@ the session's shared folder and reads them again, so a failure repeats one stage
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,21 +32,30 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
     return quality_verdicts(whole, trusted_documents(spark, data_dir)).where("kept").select("document.*")
 
 
-def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each set of equal texts, the one with the least id.
+def first_of_groups(spark: SparkSession, docs: DataFrame, group: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """One row of each group: the one with the least id; rows without an id only stay when no other has one.
 
-    Rows that repeat an id stay or go together; rows without an id go.
+    ``group`` gets a ``doc_id`` that numbers the rows and the ``text``, and returns ``doc_id`` and ``group``.
+    The numbers are written first, so a repeated task cannot change them.
     """
-    return docs.join(exact_duplicates(docs).where("kept").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    folder = run_folder(spark, "numbered_rows")
+    docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("document")).write.parquet(folder)
+    rows = spark.read.parquet(folder)
+    groups = group(rows.select(F.col("row").alias("doc_id"), "document.text")).select(F.col("doc_id").alias("row"), "group")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row")).alias("first")
+    kept = groups.join(rows.select("row", "document.doc_id"), "row").groupBy("group").agg(first).select("first.row")
+    return rows.join(kept, "row", "left_semi").select("document.*")
 
 
-def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each near-duplicate group (five-word shingles, similarity 0.8), the one with the least id.
+def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """One row of each set of equal texts, the one with the least id."""
+    return first_of_groups(spark, docs, lambda rows: exact_duplicates(rows).withColumnRenamed("keep_id", "group"))
 
-    Rows that repeat an id stay or go together; rows without an id go.
-    """
-    groups = near_duplicates(docs, words=5, percent=80)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+
+def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """One row of each near-duplicate group (five-word shingles, similarity 0.8), the one with the least id."""
+    return first_of_groups(spark, docs, lambda rows: near_duplicates(rows, words=5, percent=80).withColumnRenamed(
+        "component_id", "group"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
