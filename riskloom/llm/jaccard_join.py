@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.llm.components import connected_components
@@ -130,6 +130,18 @@ def _compare_tiles(words: int, percent: int):
     return run
 
 
+def with_leaders(names: DataFrame, folder: str) -> DataFrame:
+    """``leader`` and ``set_key`` for each set that shares a name with the least set of the name's own band.
+
+    Leaders are written before they are joined back, so Spark can split a name that many sets share.
+    """
+    leader = F.min(F.when(F.col("native"), F.col("set_key"))).alias("leader")
+    (names.groupBy("name").agg(leader, F.count("*").alias("n")).where("leader is not null and n > 1").drop("n")
+     .write.parquet(f"{folder}/leaders"))
+    leaders = names.sparkSession.read.parquet(f"{folder}/leaders")
+    return names.join(leaders, "name").where("leader <> set_key").select("leader", "set_key").distinct()
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """One row per document with its near-duplicate group.
 
@@ -146,11 +158,13 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
      .mapInArrow(_classes(words), "doc_id long, n_shingles long, set_key long").write.parquet(f"{folder}/classes"))
     classes = spark.read.parquet(f"{folder}/classes")
 
-    names = texts.select("text").mapInArrow(_named_ranges(words, percent), "name long, set_key long, native boolean")
-    leader = F.min(F.when(F.col("native"), F.col("set_key"))).over(Window.partitionBy("name"))
-    met = (names.withColumn("leader", leader).where("leader <> set_key").select("leader", "set_key").distinct()
-           .checkpoint())
-    counts = met.groupBy("leader").count().withColumn("blocks", F.ceil((F.col("count") + 1) / BLOCK_MEMBERS).cast("int"))
+    (texts.select("text").mapInArrow(_named_ranges(words, percent), "name long, set_key long, native boolean")
+     .write.parquet(f"{folder}/names"))
+    with_leaders(spark.read.parquet(f"{folder}/names"), folder).write.parquet(f"{folder}/met")
+    met = spark.read.parquet(f"{folder}/met")
+    (met.groupBy("leader").count().withColumn("blocks", F.ceil((F.col("count") + 1) / BLOCK_MEMBERS).cast("int"))
+     .write.parquet(f"{folder}/counts"))
+    counts = spark.read.parquet(f"{folder}/counts")
     first = classes.where("set_key is not null").groupBy("set_key").agg(F.min("doc_id").alias("doc_id"))
     members = (met.join(counts, "leader").select("leader", "set_key", "blocks")
                .union(counts.select("leader", F.col("leader").alias("set_key"), "blocks")))

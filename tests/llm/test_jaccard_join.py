@@ -7,7 +7,7 @@ import re
 
 import pytest
 
-from riskloom.llm.jaccard_join import near_duplicates
+from riskloom.llm.jaccard_join import near_duplicates, with_leaders
 
 
 def brute_force(rows, words, percent):
@@ -67,3 +67,22 @@ def test_odd_rows(spark):
     found = sorted((r.doc_id or 0, r.n_shingles, r.component_id) for r in near_duplicates(frame, 4, 85).collect())
     assert found == [(0, 2, None), (0, 3, 5), (5, 3, 5), (5, 3, 5), (7, 3, 5)]
     assert near_duplicates(frame.where("false"), 4, 85).count() == 0
+
+
+def test_a_name_of_many_sets_is_split_over_tasks(spark, tmp_path):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k"}
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        names = spark.range(0, 400_000, 1, 8).selectExpr(
+            "if(id % 2 = 0, -1, id) as name", "xxhash64(id) as set_key", "id % 4 = 0 as native")
+        found = with_leaders(names, str(tmp_path))
+        least = names.where("name = -1 and native").selectExpr("min(set_key)").first()[0]
+        rows = found.collect()
+        assert len(rows) == 199_999 and {r.leader for r in rows} == {least}
+        assert "skew=true" in found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
