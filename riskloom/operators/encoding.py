@@ -361,10 +361,9 @@ def smoothed_woe_table(df: DataFrame, features: list[str], label: str, epsilon:
     defined = (F.col("_E") > 0) & (F.col("_N") > 0)
     t = t.withColumn("woe", F.when(defined, F.ln(p1 / p0)).otherwise(F.lit(0.0)))
     t = t.withColumn("iv", F.when(defined, (p1 - p0) * F.col("woe")).otherwise(F.lit(0.0)))
-    w = Window.partitionBy("feature")
-    # the category table is small (features x levels): per-feature window is cheap
-    return t.select("feature", "value", "events", "non_events", "woe", "iv",
-                    F.sum("iv").over(w).alias("feature_iv"))
+    feature_iv = t.groupBy("feature").agg(F.sum("iv").alias("feature_iv"))
+    return t.join(F.broadcast(feature_iv), "feature").select("feature", "value", "events", "non_events", "woe", "iv",
+                                                             "feature_iv")
 
 
 class WoEEncoder(Estimator, PersistentStage):

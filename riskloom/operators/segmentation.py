@@ -39,11 +39,12 @@ class RFMSegmenter:
         self.stds: list[float] = []
         self.centroids: list[list[float]] = []
         self.training_cost: float | None = None
+        self.high_risk_cluster: int | None = None
 
     def state(self) -> dict:
         """The fitted scaler and centroids as plain values, for ``from_state``."""
         return {"means": self.means, "stds": self.stds, "centroids": self.centroids,
-                "training_cost": self.training_cost}
+                "training_cost": self.training_cost, "high_risk_cluster": self.high_risk_cluster}
 
     @classmethod
     def from_state(cls, state: dict) -> "RFMSegmenter":
@@ -51,6 +52,7 @@ class RFMSegmenter:
         segmenter = cls(n_clusters=len(state["centroids"]))
         segmenter.means, segmenter.stds = state["means"], state["stds"]
         segmenter.centroids, segmenter.training_cost = state["centroids"], state["training_cost"]
+        segmenter.high_risk_cluster = state.get("high_risk_cluster")
         return segmenter
 
     def _scaled(self, rfm: DataFrame) -> DataFrame:

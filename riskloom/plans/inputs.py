@@ -25,3 +25,7 @@ def model_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def holdout_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.read_holdout_scores(spark, tables.table_path(data_dir, "holdout_scores"))
+
+
+def served_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tables.read_served_scores(spark, tables.table_path(data_dir, "served_scores"))

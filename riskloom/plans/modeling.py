@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.operators import encoding
+from riskloom.operators.scorecard import WoEScorecard, WoEScorecardModel
 from riskloom.plans import inputs
 from riskloom.plans.segmentation import Segmentation, segment
 from riskloom.session import run_folder
@@ -23,6 +24,7 @@ ENGINEERED_COLUMNS = [
     "TransactionId", "CustomerId", "Amount", "Value", "TransactionStartTime", "ProductCategory", "ChannelId",
     "transaction_hour", "transaction_day", "transaction_month", "transaction_year", "time_period", "is_weekend",
     *encoding.AGGREGATE_COLUMNS, "ProductCategory_woe", "ChannelId_woe"]
+SCORECARD_FEATURES = ["ProductCategory", "ProviderId", "ProductId", "ChannelId", "PricingStrategy"]
 LABEL_COLUMNS = ["is_high_risk", "Cluster", "Recency", "Frequency", "Monetary"]
 
 
@@ -95,3 +97,17 @@ def run_modeling_table(spark: SparkSession, data_dir: str, out_dir: str) -> Data
 def modeling_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled engineered transactions: the input of model training."""
     return run_modeling_table(spark, data_dir, run_folder(spark, "modeling_table"))
+
+
+def run_woe_scorecard(spark: SparkSession, data_dir: str, out_dir: str) -> WoEScorecardModel:
+    """Fit the scorecard of the proxy label on the transactions of labelled customers and save it in ``out_dir``."""
+    typed = inputs.transactions(spark, data_dir)
+    labelled = attach_label(typed.select("CustomerId", *SCORECARD_FEATURES), segment(typed).customers)
+    card = WoEScorecard(SCORECARD_FEATURES).fit(labelled)
+    card.write().save(os.path.join(out_dir, "scorecard"))
+    return WoEScorecardModel.load(os.path.join(out_dir, "scorecard"))
+
+
+def woe_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each category of a transaction adds to its predicted log-odds of high risk."""
+    return run_woe_scorecard(spark, data_dir, run_folder(spark, "woe_scorecard")).card

@@ -48,26 +48,33 @@ def segment(typed_transactions: DataFrame, n_clusters: int = N_CLUSTERS, n_init:
     computed = seg_ops.cluster_profiles(clustered)
     profiles = clustered.sparkSession.createDataFrame(computed.collect(), computed.schema)
     scores = seg_ops.high_risk_scores(profiles)
+    segmenter.high_risk_cluster = scores.where("is_high_risk_cluster").first().Cluster
     labelled = seg_ops.label_customers(clustered, scores).select(
         "CustomerId", "Recency", "Frequency", "Monetary", "Cluster", "is_high_risk")
     summary = seg_ops.cluster_summary(profiles, scores, ref, n_clusters)
     return Segmentation(labelled, profiles, scores, summary, segmenter, set_aside)
 
 
-def run_rfm_segmentation(spark: SparkSession, data_dir: str, out_dir: str) -> Segmentation:
-    """Segment customers and write the labelled table, the summary and the fitted segmenter."""
-    result = segment(inputs.transactions(spark, data_dir))
+def write_segmentation(result: Segmentation, out_dir: str) -> None:
+    """Write the labelled table, the summary and the fitted segmenter."""
+    spark = result.customers.sparkSession
     write_table(result.customers, os.path.join(out_dir, "rfm_labels"))
     write_table(result.summary, os.path.join(out_dir, "cluster_summary"))
     state = {**result.segmenter.state(), "set_aside_customers": result.set_aside}
     spark.createDataFrame([(json.dumps(state),)], "segmenter string").coalesce(1) \
         .write.mode("errorifexists").text(os.path.join(out_dir, "segmenter"))
+
+
+def run_rfm_segmentation(spark: SparkSession, data_dir: str, out_dir: str) -> Segmentation:
+    """Segment customers and write the labelled table, the summary and the fitted segmenter."""
+    result = segment(inputs.transactions(spark, data_dir))
+    write_segmentation(result, out_dir)
     result.customers = spark.read.parquet(os.path.join(out_dir, "rfm_labels"))
     return result
 
 
 def load_segmenter(spark: SparkSession, out_dir: str) -> seg_ops.RFMSegmenter:
-    """The segmenter that ``run_rfm_segmentation`` saved, to place new customers in the same segments."""
+    """The segmenter that ``write_segmentation`` saved, to place new customers in the same segments."""
     return seg_ops.RFMSegmenter.from_state(json.loads(spark.read.text(os.path.join(out_dir, "segmenter")).first()[0]))
 
 

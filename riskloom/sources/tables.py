@@ -91,11 +91,19 @@ HOLDOUT_SCORE_SCHEMA = T.StructType([
     T.StructField("risk_probability", T.DoubleType()),
 ])
 
+SERVED_SCORE_SCHEMA = T.StructType([
+    T.StructField("score_id", T.LongType()),
+    T.StructField("scored_at", T.TimestampNTZType()),
+    T.StructField("run_id", T.StringType()),
+    T.StructField("risk_probability", T.DoubleType()),
+])
+
 SCHEMAS = {
     "transactions": RAW_TRANSACTION_SCHEMA,
     "score_requests": SCORE_REQUEST_SCHEMA,
     "model_runs": MODEL_RUN_SCHEMA,
     "holdout_scores": HOLDOUT_SCORE_SCHEMA,
+    "served_scores": SERVED_SCORE_SCHEMA,
 }
 
 
@@ -181,6 +189,10 @@ def read_holdout_scores(spark: SparkSession, path: str, fmt: str = "parquet") ->
     return read_table(spark, path, HOLDOUT_SCORE_SCHEMA, fmt)
 
 
+def read_served_scores(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    return read_table(spark, path, SERVED_SCORE_SCHEMA, fmt)
+
+
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "errorifexists",
                 partition_by: list[str] | None = None) -> str:
     """Write ``df`` to ``path`` (Parquet by default, CSV with a header on request)."""

@@ -10,7 +10,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-TABLES = ["transactions", "score_requests", "model_runs", "holdout_scores"]
+TABLES = ["transactions", "score_requests", "model_runs", "holdout_scores", "served_scores"]
 
 
 def duck(data_dir: str, sql: str) -> pd.DataFrame:

@@ -2,10 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import itertools
+import math
+import random
+
 import pytest
 
 from riskloom.operators import evaluation as ev
 from riskloom.operators import scoring
+from riskloom.operators.calibration import calibrated_probabilities
+from riskloom.operators.drift import score_drift
 from riskloom.plans import evaluation as evp
 from riskloom.plans import requests as rq
 from tests.compare import assert_same
@@ -14,6 +21,8 @@ CASES = [
     (evp.holdout_credit_scores, evp.HOLDOUT_CREDIT_SCORES_SQL, None),
     (evp.classification_metrics, evp.CLASSIFICATION_METRICS_SQL, ["run_id"]),
     (evp.roc_auc, evp.ROC_AUC_SQL, ["run_id"]),
+    (evp.calibrated_probabilities, evp.CALIBRATED_PROBABILITIES_SQL, ["run_id", "risk_probability"]),
+    (evp.score_drift, evp.SCORE_DRIFT_SQL, ["scored_date", "run_id"]),
     (evp.model_comparison, evp.MODEL_COMPARISON_SQL, ["run_id"]),
     (evp.best_run, evp.BEST_RUN_SQL, None),
     (rq.validate_requests, rq.VALIDATE_REQUESTS_SQL, None),
@@ -39,8 +48,37 @@ def test_score_examples(spark):
     assert got == ["high", "medium", "medium", "low", "low", "low", "medium", "medium", "high"]
 
 
+def test_calibration_of_a_run_that_spans_tasks(spark, tmp_path):
+    """Pools that start in one task and end in another are still one pool."""
+    rnd = random.Random(3)
+    rows = [("big", int(rnd.random() < 0.3 + 0.4 * abs(i / 3000 - 0.5)), i / 3000) for i in range(3000)]
+    rows += [("example", y, p) for y, p in [(0, 0.1), (1, 0.2), (0, 0.3), (1, 0.4), (1, None), (0, float("nan"))]]
+    frame = spark.createDataFrame(rows, "run_id string, is_high_risk int, risk_probability double").repartition(7)
+    found = calibrated_probabilities(frame, str(tmp_path)).orderBy("run_id", "risk_probability").collect()
+    assert [r.calibrated_probability for r in found if r.run_id == "example"] == [0, 0.5, 0.5, 1]
+    labels = [y for run, y, _ in rows if run == "big"]
+    # least concave-from-below fit: slopes of the lower hull of the running sums
+    hull = [(0, 0)]
+    for x, total in enumerate(itertools.accumulate(labels), 1):
+        while len(hull) > 1 and (hull[-1][1] - hull[-2][1]) * (x - hull[-1][0]) >= (total - hull[-1][1]) * (hull[-1][0] - hull[-2][0]):
+            hull.pop()
+        hull.append((x, total))
+    slopes = [(d - b) / (c - a) for (a, b), (c, d) in itertools.pairwise(hull) for _ in range(c - a)]
+    assert [r.calibrated_probability for r in found if r.run_id == "big"] == pytest.approx(slopes)
+
+
+def test_drift_with_equal_edges_and_missing_runs(spark):
+    day = dt.datetime(2026, 1, 5, 23, 59)
+    served = [(i, day, "a", 0.5) for i in range(10)] + [(0, day, "a", 0.5), (99, day, "a", None), (100, day, "new", 0.2)]
+    served = spark.createDataFrame(served, "score_id long, scored_at timestamp_ntz, run_id string, risk_probability double")
+    holdout = spark.createDataFrame([("a", 0.5)] * 8 + [("a", 0.9)] * 2, "run_id string, risk_probability double")
+    found = {r.run_id: (r.scored, r.psi) for r in score_drift(served, holdout).collect()}
+    # bin 0 holds 10 served and 8 holdout scores, bin 8 none and 2
+    shares = [(10.5 / 15, 8.5 / 15), (0.5 / 15, 2.5 / 15)]
+    assert found == {"a": (10, pytest.approx(sum((a - e) * math.log(a / e) for a, e in shares))), "new": (1, None)}
+
+
 def test_auc_against_brute_force(spark):
-    import random
     rnd = random.Random(7)
     rows = [("r1", rnd.randint(0, 1), round(rnd.random(), 1)) for _ in range(300)]
     rows += [("r2", 1, 0.5), ("r2", 0, 0.5), ("r3", 1, 0.2)]
