@@ -1,45 +1,64 @@
 """Exactly-once micro-batch output without deleting anything.
 
-``foreachBatch`` may run a batch again after a restart.  Each batch writes to
-its own folder ``<root>/batch_id=<n>``; a folder whose write completed has
-Spark's ``_SUCCESS`` marker and is skipped on replay, and an interrupted write
-leaves only Spark's hidden ``_temporary`` files, so appending completes it.
-Readers see each batch exactly once.
+``foreachBatch`` may run a batch again after a restart.  Every attempt writes to its own folder
+``<root>/batch_id=<n>/attempt=<id>``; once its files are complete, an empty file in
+``<root>/_committed`` names the attempt.  A batch with such a record is not written again, and
+readers only open recorded attempts, so files of an attempt that stopped halfway are never seen.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+def _file_system(spark: SparkSession, path: str):
+    """(file system, Path) of the JVM for a folder or file."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def committed_batches(spark: SparkSession, root: str, batch_id: int | None = None) -> dict[int, str]:
+    """Folder of the recorded attempt of every batch under ``root``, or of one batch."""
+    fs, pattern = _file_system(spark, os.path.join(root, "_committed", "*" if batch_id is None else f"{batch_id}.*"))
+    names = sorted((f.getPath().getName() for f in fs.globStatus(pattern) or []), reverse=True)
+    return {int(batch): os.path.join(root, f"batch_id={batch}", f"attempt={attempt}")
+            for batch, attempt in (name.split(".") for name in names)}
 
 
 def write_batch_once(df: DataFrame, root: str, batch_id: int) -> None:
+    """Write a batch unless an earlier attempt was completed."""
     spark = df.sparkSession
-    folder = os.path.join(root, f"batch_id={batch_id}")
-    if _exists(spark, os.path.join(folder, "_SUCCESS")):
+    if committed_batches(spark, root, batch_id):
         return
-    df.write.mode("append").parquet(folder)
+    attempt = uuid.uuid4().hex
+    df.write.parquet(os.path.join(root, f"batch_id={batch_id}", f"attempt={attempt}"))
+    fs, record = _file_system(spark, os.path.join(root, "_committed", f"{batch_id}.{attempt}"))
+    fs.createNewFile(record)
+
 
+def read_batches(spark: SparkSession, root: str, schema, batches: dict[int, str] | None = None) -> DataFrame:
+    """Rows of the completed batches under ``root`` (empty when there are none), or of the given ones.
 
-def read_batches(spark: SparkSession, root: str, schema) -> DataFrame:
-    """All completed batch folders under ``root`` (empty when none yet)."""
-    if not _exists(spark, root):
+    Adds ``batch_id`` and ``attempt``, unless the schema already has them.
+    """
+    folders = (committed_batches(spark, root) if batches is None else batches).values()
+    if not folders:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(root)
+    return spark.read.schema(schema).option("basePath", root).parquet(*folders)
+
+
+def read_stream_files(spark: SparkSession, folder: str, schema) -> DataFrame:
+    """Rows that a stream's own file sink has written so far (empty before its first batch)."""
+    fs, path = _file_system(spark, folder)
+    return spark.read.schema(schema).parquet(folder) if fs.exists(path) else spark.createDataFrame([], schema)
 
 
 def stream_source(spark: SparkSession, path: str) -> tuple[str, dict]:
     """(folder, options) to stream ``path``: a folder of files, or one file picked by a glob filter."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, p = _file_system(spark, path)
     if fs.exists(p) and fs.getFileStatus(p).isFile():
         return str(p.getParent().toString()), {"pathGlobFilter": p.getName()}
     return path, {}

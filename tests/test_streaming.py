@@ -8,11 +8,15 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from riskloom.operators import cleaning
+from riskloom.operators import cleaning, scoring
+from riskloom.operators import training as tr
 from riskloom.operators.aggregates import customer_aggregates, rfm_metrics
+from riskloom.plans import requests as rq
 from riskloom.plans import streams
-from riskloom.sources.tables import type_transactions
+from riskloom.sources.models import ModelStore
+from riskloom.sources.tables import MODEL_RUN_SCHEMA, type_transactions
 from riskloom.streaming import transactions as stream_txn
+from riskloom.streaming.sinks import committed_batches, read_batches, write_batch_once
 from tests.compare import rows_of
 
 
@@ -87,23 +91,46 @@ def test_hourly_and_customer_features_follow_corrections(spark, odd_dir, scratch
     _same(stream_txn.customer_features(spark, target), want, ["CustomerId"])
 
 
-def test_score_stream_equals_batch(spark, sf_small, scratch_dir):
-    from riskloom.operators import scoring, training as tr
-    from riskloom.plans import requests as rq
-    from riskloom.sources.models import ModelStore
-    from riskloom.sources.tables import MODEL_RUN_SCHEMA
-    reqs = spark.read.parquet(f"{sf_small}/score_requests.parquet")
-    train = reqs.na.drop(subset=scoring.REQUEST_FEATURES).withColumn(
-        "is_high_risk", (F.col("Recency") > 30).cast("int"))
+def test_a_half_finished_attempt_is_never_read(spark, scratch_dir):
+    """A made-up stop: the first attempt leaves complete files but no commit record."""
+    root, batch = os.path.join(scratch_dir, "sink"), spark.range(5)
+    batch.write.parquet(os.path.join(root, "batch_id=0", "attempt=stopped"))
+    assert read_batches(spark, root, batch.schema).count() == 0
+    for _ in range(2):
+        write_batch_once(batch, root, 0)
+    write_batch_once(spark.range(5, 7), root, 1)
+    assert sorted(r.id for r in read_batches(spark, root, batch.schema).collect()) == list(range(7))
+
+
+def test_changes_are_merged_into_the_table(spark, odd_dir, scratch_dir, monkeypatch):
+    monkeypatch.setattr(stream_txn, "MERGE_AFTER_BATCHES", 2)
+    raw, folders = _pieces(spark, odd_dir, scratch_dir, parts=5)
+    source, work = os.path.join(scratch_dir, "incoming"), os.path.join(scratch_dir, "work")
+    for arrived in range(1, 6):
+        _arrive(folders, arrived, source)
+        current = streams.run_ingest(spark, source, work)
+    merged = committed_batches(spark, os.path.join(work, "table", "merged"))
+    assert merged and max(merged) <= 4 and len(merged) < 5
+    _same(current, cleaning.dedupe_transactions(raw), ["TransactionId"])
+
+
+def _store_with_model(spark, requests, folder):
+    """A store with one small tree, and a made-up runs table that names it."""
+    train = requests.na.drop(subset=scoring.REQUEST_FEATURES).withColumn("is_high_risk", (F.col("Recency") > 30).cast("int"))
     prepared = tr.prepare_training(train, scoring.REQUEST_FEATURES)
     model = tr.fit_model(prepared, "decision_tree", {"max_depth": 4, "min_samples_split": 2,
                                                      "min_samples_leaf": 1}, scoring.REQUEST_FEATURES)
-    store = ModelStore(os.path.join(scratch_dir, "store"))
+    store = ModelStore(os.path.join(folder, "store"))
     uri = store.save_model(model, "r1")
-    # a made-up runs table with one finished run pointing at the model above
     runs = spark.createDataFrame([("r1", "risk-scoring-main", "decision_tree", "decision_tree", "FINISHED",
                                    dt.datetime(2025, 12, 1), None, [], scoring.REQUEST_FEATURES, 0.9, 0.9, 0.9,
                                    0.9, 0.9, uri, None)], MODEL_RUN_SCHEMA)
+    return store, runs
+
+
+def test_score_stream_equals_batch(spark, sf_small, scratch_dir):
+    reqs = spark.read.parquet(f"{sf_small}/score_requests.parquet")
+    store, runs = _store_with_model(spark, reqs, scratch_dir)
     runs_dir = os.path.join(scratch_dir, "data")
     os.makedirs(runs_dir)
     runs.write.parquet(os.path.join(runs_dir, "model_runs.parquet"))
@@ -112,3 +139,25 @@ def test_score_stream_equals_batch(spark, sf_small, scratch_dir):
     batch = rq.score_requests_with(spark, reqs, runs, store, os.path.join(scratch_dir, "batch"))
     assert "model_run_id" in streamed.columns
     _same(streamed.drop("model_run_id"), batch, ["request_id"])
+
+
+def test_register_keeps_one_row_per_customer_after_a_correction(spark, sf_small, odd_dir, scratch_dir):
+    store, runs = _store_with_model(spark, spark.read.parquet(f"{sf_small}/score_requests.parquet"), scratch_dir)
+    raw, folders = _pieces(spark, odd_dir, scratch_dir, parts=2)
+    data_dir, work = os.path.join(scratch_dir, "data"), os.path.join(scratch_dir, "work")
+    source = os.path.join(data_dir, "transactions.parquet")
+    for arrived in (1, 2):
+        _arrive(folders, arrived, source)
+        if arrived == 1:
+            runs.write.parquet(os.path.join(data_dir, "model_runs.parquet"))
+        register = streams.customer_risk_scores(spark, data_dir, store, work)
+    current = type_transactions(cleaning.dedupe_transactions(raw)).where("CustomerId is not null")
+    usable = current.where("Amount is not null and Value is not null and TransactionStartTime is not null")
+    latest = {r[0]: r[1] for r in usable.groupBy("CustomerId").agg(F.max("TransactionStartTime")).collect()}
+    rows = register.collect()
+    assert sorted(r.CustomerId for r in rows) == sorted(r.CustomerId for r in current.select("CustomerId").distinct().collect())
+    assert {r.CustomerId: r.last_transaction_time for r in rows if r.credit_score is not None} == latest
+    assert all((r.credit_score is None) == (r.risk_probability is None) and r.model_run_id == "r1" for r in rows)
+    # the tree only looks at recency, which is known for every scored customer
+    recency = {r.CustomerId: r.Recency for r in rfm_metrics(type_transactions(cleaning.dedupe_transactions(raw))).collect()}
+    assert all((r.risk_category == "high") == (recency[r.CustomerId] > 30) for r in rows if r.risk_category)
