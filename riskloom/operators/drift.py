@@ -1,11 +1,11 @@
-"""Drift of served scores against the test predictions of the model that served them."""
+"""Drift of served scores and of model inputs against the data that the model was trained and tested on."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.operators.quantiles import prefix_sums
+from riskloom.operators.quantiles import prefix_sums, unpivot_numeric
 
 BINS = 10
 
@@ -61,3 +61,16 @@ def score_drift(served: DataFrame, holdout: DataFrame, p: str = "risk_probabilit
             .agg(F.count("*").alias("scored"), _bin_counts(p).alias("actual")))
     return days.join(in_holdout, "run_id", "left").select(
         "scored_date", "run_id", "scored", stability_index(F.col("actual"), F.col("expected")).alias("psi"))
+
+
+def feature_drift(actual: DataFrame, expected: DataFrame, features: list[str]) -> DataFrame:
+    """Means and stability index of numeric ``features`` of two tables; the deciles of ``expected`` are the bins.
+
+    Null and NaN are left out.  Returns ``feature``, ``training_mean`` (of ``expected``), ``request_mean`` and ``psi``.
+    """
+    actual, expected = (unpivot_numeric(df, features, name_col="feature").where("x is not null") for df in (actual, expected))
+    edges = decile_edges(expected, "feature", "x").checkpoint()
+    sides = [rows.join(F.broadcast(edges), "feature").groupBy("feature").agg(F.avg("x").alias(mean), _bin_counts("x").alias(counts))
+             for rows, mean, counts in ((expected, "training_mean", "expected"), (actual, "request_mean", "actual"))]
+    return sides[0].join(sides[1], "feature", "left").select(
+        "feature", "training_mean", "request_mean", stability_index(F.col("actual"), F.col("expected")).alias("psi"))

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.functions.columns import confidence_level, credit_score, risk_category, safe_divide
+from riskloom.functions.columns import as_text, confidence_level, credit_score, risk_category, safe_divide
 from riskloom.operators.quantiles import distributed_rank, prefix_sums
 
 
@@ -54,6 +54,40 @@ def roc_auc(preds: DataFrame, run: str = "run_id", label: str = "is_high_risk",
     return per_run.select(run, "positives", "negatives", auc.cast("double").alias("roc_auc"))
 
 
+def approval_cutoffs(preds: DataFrame, p: str = "risk_probability") -> DataFrame:
+    """Approvals, risk taken and good applicants lost at every credit score of each run, taken as the cutoff."""
+    scored = preds.where(F.col(p).isNotNull() & ~F.isnan(p)).withColumn("cutoff", credit_score(p))
+    counts = scored.groupBy("run_id", "cutoff").agg(F.count("*").alias("rows"), F.count_if(F.col("is_high_risk") == 1).alias("high"),
+                                                    F.count_if(F.col("is_high_risk") == 0).alias("low"))
+    # a run has at most 551 scores, so these windows are short
+    every = Window.partitionBy("run_id")
+    from_cutoff = every.orderBy(F.desc("cutoff")).rowsBetween(Window.unboundedPreceding, 0)
+    below = every.orderBy("cutoff").rowsBetween(Window.unboundedPreceding, -1)
+    approved, high = F.sum("rows").over(from_cutoff), F.sum("high").over(from_cutoff)
+    return counts.select("run_id", "cutoff", approved.alias("approved"),
+                         (100 * approved / F.sum("rows").over(every)).alias("approved_percent"),
+                         high.alias("high_risk_approved"), (100 * high / approved).alias("high_risk_percent"),
+                         F.coalesce(F.sum("low").over(below), F.lit(0)).alias("low_risk_rejected"))
+
+
+def performance_by_segment(preds: DataFrame, transactions: DataFrame, columns: list[str], p: str = "risk_probability",
+                           threshold: float = 0.5) -> DataFrame:
+    """Error rates of every run within each value of the transactions' ``columns``.
+
+    ``transactions`` has one row per TransactionId.  Predictions without a transaction, or whose value is
+    null, form the segment with a null value.
+    """
+    segments = F.array(*[F.struct(F.lit(c).alias("column_name"), as_text(c).alias("value")) for c in columns])
+    rows = (preds.where(F.col(p).isNotNull() & ~F.isnan(p))
+            .join(transactions.select("TransactionId", *columns), "TransactionId", "left")
+            .select("run_id", p, "is_high_risk", F.inline(segments)))
+    predicted, high, low = F.col(p) > threshold, F.col("is_high_risk") == 1, F.col("is_high_risk") == 0
+    return rows.groupBy("run_id", "column_name", "value").agg(
+        F.count("*").alias("rows"), F.count_if(high).alias("high_risk"),
+        F.try_divide(F.count_if(low & predicted), F.count_if(low)).alias("false_positive_rate"),
+        F.try_divide(F.count_if(high & ~predicted), F.count_if(high)).alias("false_negative_rate"))
+
+
 def model_comparison(preds: DataFrame, runs: DataFrame) -> DataFrame:
     """Runs ranked by exact ROC-AUC (desc, nulls last, ties by run id), metrics rounded half-even."""
     metrics = classification_metrics(preds).join(roc_auc(preds), "run_id", "full_outer")

@@ -22,8 +22,8 @@ def merge_transaction_features(transactions: DataFrame, aggregates: DataFrame, r
     """Transactions left-joined to customer aggregates and RFM values by ``key``.
 
     The two customer tables are joined to each other first (customer-sized
-    join), so the transaction table is shuffled once.  A hot customer on the
-    transaction side is split by AQE's skew-join handling.
+    join), so the transaction table is shuffled once.  The joined customer table
+    is checkpointed, so that adaptive execution can split a customer with many rows.
     """
     if check_unique:
         assert_unique_key(aggregates, key, "aggregate table")
@@ -33,13 +33,16 @@ def merge_transaction_features(transactions: DataFrame, aggregates: DataFrame, r
     clash = set(agg_cols) & set(rfm_cols)
     if clash:
         raise ValueError(f"columns on both right-hand tables: {sorted(clash)}")
-    right = aggregates.join(rfm.select(key, *rfm_cols), key, "full_outer")
+    right = aggregates.join(rfm.select(key, *rfm_cols), key, "full_outer").checkpoint()
     merged = transactions.join(right, key, "left")
     return merged.select(*transactions.columns, *agg_cols, *rfm_cols)
 
 
 def attach_customer_table(transactions: DataFrame, customers: DataFrame, key: str = "CustomerId") -> DataFrame:
-    """Transactions left-joined to one customer-grain table (unique per key) in one shuffle join."""
+    """Transactions left-joined to one customer-grain table (unique per key) in one shuffle join.
+
+    Pass a written or checkpointed ``customers`` table: below an aggregation Spark cannot split a hot customer.
+    """
     extra = [c for c in customers.columns if c != key]
     return transactions.join(customers, key, "left").select(*transactions.columns, *extra)
 

@@ -112,7 +112,8 @@ def merge_features(spark: SparkSession, data_dir: str) -> DataFrame:
     merges separately supplied tables and checks that neither repeats a customer.
     """
     txn = inputs.transactions(spark, data_dir)
-    right = agg.customer_value_and_rfm(txn)
+    # written before the join: Spark can then split the rows of a customer that holds many of them
+    right = agg.customer_value_and_rfm(txn).checkpoint()
     merged = attach_customer_table(txn, right)
     for row in merged_null_counts(txn, right).where("null_count > 0").collect():
         log.warning("null cells after merge: %s = %d", row.column_name, row.null_count)

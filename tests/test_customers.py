@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskloom.operators import aggregates as agg
+from riskloom.operators.joins import merge_transaction_features
 from riskloom.plans import customers
 from tests.compare import assert_same
 
@@ -109,3 +110,21 @@ def test_null_report_without_join_equals_counting_the_join(spark, odd_dir):
     want = {r.column_name: r.null_count for r in null_cell_counts(attach_customer_table(txn, right)).collect()}
     got = {r.column_name: r.null_count for r in customers.merged_null_counts(txn, right).collect()}
     assert got == want
+
+
+def test_a_customer_with_many_rows_is_split_over_tasks(spark):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k"}
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        rows = spark.range(0, 300_000, 1, 8).selectExpr("uuid() as TransactionId", "if(id % 2 = 0, 'hot', 'c' || id) as CustomerId")
+        customers_ = rows.groupBy("CustomerId").agg(F.count("*").alias("transaction_count"))
+        merged = merge_transaction_features(rows, customers_, customers_.select("CustomerId", F.lit(1).alias("Recency")))
+        assert merged.where("transaction_count = 150000").count() == 150_000
+        merged.collect()
+        assert "skew=true" in merged._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)

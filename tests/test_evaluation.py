@@ -23,6 +23,9 @@ CASES = [
     (evp.roc_auc, evp.ROC_AUC_SQL, ["run_id"]),
     (evp.calibrated_probabilities, evp.CALIBRATED_PROBABILITIES_SQL, ["run_id", "risk_probability"]),
     (evp.score_drift, evp.SCORE_DRIFT_SQL, ["scored_date", "run_id"]),
+    (evp.approval_cutoffs, evp.APPROVAL_CUTOFFS_SQL, ["run_id", "cutoff"]),
+    (evp.performance_by_segment, evp.PERFORMANCE_BY_SEGMENT_SQL, ["run_id", "column_name", "value"]),
+    (rq.request_feature_drift, rq.REQUEST_FEATURE_DRIFT_SQL, ["feature"]),
     (evp.model_comparison, evp.MODEL_COMPARISON_SQL, ["run_id"]),
     (evp.best_run, evp.BEST_RUN_SQL, None),
     (rq.validate_requests, rq.VALIDATE_REQUESTS_SQL, None),

@@ -112,8 +112,14 @@ def test_processed_job_writes_three_tables(spark, sf_small, scratch_dir):
         prep.run_processed_transactions(spark, f"{scratch_dir}/missing.parquet", os.path.join(scratch_dir, "o2"))
 
 
-def test_encoded_features_runs(spark, sf_small):
-    out = prep.encoded_features(spark, sf_small)
-    cols = set(out.columns)
-    assert {"ProductCategory_label", "channel_ChannelId_2", "Value_scaled", "ProductId_woe"} <= cols
-    assert out.count() == spark.read.parquet(f"{sf_small}/transactions.parquet").count()
+@pytest.mark.parametrize("folder", ["sf_small", "odd_dir"])
+def test_encoded_features_hold_the_values_of_their_parts(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    out = prep.encoded_features(spark, data_dir).checkpoint()
+    for part, sql in ((prep.label_encode, prep.LABEL_ENCODE_SQL), (prep.one_hot, prep.ONE_HOT_SQL), (prep.standardize, prep.STANDARDIZE_SQL)):
+        assert_same(out.select(*part(spark, data_dir).columns), data_dir, sql)
+    woe = encoding.smoothed_woe_table(spark.read.parquet(f"{data_dir}/transactions.parquet"), ["ProductId", "ProviderId"], "FraudResult")
+    expected = {(r.feature, r.value): r.woe for r in woe.collect()} | {("ProviderId", None): 0.0}
+    for r in out.select("ProductId", "ProductId_woe", "ProviderId", "ProviderId_woe").distinct().collect():
+        assert r.ProductId_woe == pytest.approx(expected["ProductId", r.ProductId])
+        assert r.ProviderId_woe == pytest.approx(expected["ProviderId", r.ProviderId])
