@@ -18,6 +18,7 @@ from riskloom.llm.tables import read
 BUCKETS = 1 << 16  # a power of two
 PRIOR_COUNT = 8.0
 LEAST_SCORE = -0.15
+TRUSTED_DOCUMENTS = 20_000
 _WHITE = " \t\n\x0b\x0c\r"
 
 
@@ -79,8 +80,11 @@ def log_ratios(docs: DataFrame, trusted: DataFrame) -> DataFrame:
 
     Each ratio is pulled to 0 by ``PRIOR_COUNT`` expected occurrences, so n-grams that are too
     rare to tell say nothing.  The row has ``BUCKETS`` numbers whatever the size of the corpus.
+    The corpus side counts every document, the trusted side at most ``TRUSTED_DOCUMENTS`` of the
+    trusted ones, chosen by a hash of their ids: their ids go to the texts, and no text is moved.
     """
-    marked = docs.join(trusted.select("doc_id", F.lit(1).alias("trusted")).distinct(), "doc_id", "left")
+    sample = trusted.select("doc_id").where("doc_id is not null").distinct().orderBy(F.xxhash64("doc_id"), "doc_id")
+    marked = docs.join(F.broadcast(sample.limit(TRUSTED_DOCUMENTS).withColumn("trusted", F.lit(1))), "doc_id", "left")
     hashes = _word_hashes(split_words(F.coalesce("text", F.lit(""))))
     grams = marked.select(F.explode(_let(hashes, lambda x: F.concat(x, _windows(x, 2)))).alias("gram"), "trusted")
     counts = grams.groupBy(_bucket(F.col("gram")).alias("bucket")).agg(F.count("*").alias("all"), F.count("trusted").alias("good"))
