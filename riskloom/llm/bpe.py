@@ -10,7 +10,7 @@ depth first without storing them.
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -128,28 +128,20 @@ def _worker(definition: str) -> tuple[TrieEncoder, PieceMemory]:
     return trie, PieceMemory(trie.encode_many, list(trie.special))
 
 
-def encode_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
-    """``doc_id`` and ``ids`` (array of int) of every text.
-
-    ``docs`` needs ``doc_id`` and ``text``; null and empty texts have no ids.
-    """
-    definition = read_definition(tokenizer)
-
+def _encoding(definition: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = _worker(definition)[1].encode
+        memory = _worker(definition)[1]
         for batch in batches:
             for part in text_slices(batch, 1):
-                found = encode(part.column(1))
+                found = memory.encode(part.column(1))
                 ends = np.cumsum(np.append(0, pc.binary_length(found).to_numpy() // 4), dtype=np.int32)
                 ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(found.to_pylist()), dtype="<i4")))
                 yield pa.RecordBatch.from_arrays([part.column(0), ids], ["doc_id", "ids"])
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, "doc_id long, ids array<int>")
+        memory.forget_rare()
+    return run
 
 
-def decode_documents(encoded: DataFrame, tokenizer: str) -> DataFrame:
-    """Add ``decoded``, the text that the ids of each row stand for."""
-    definition = read_definition(tokenizer)
-
+def _decoding(definition: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decode = _worker(definition)[0].decode
         for batch in batches:
@@ -158,13 +150,38 @@ def decode_documents(encoded: DataFrame, tokenizer: str) -> DataFrame:
                 texts = pa.array([decode(ids.values if ids.is_valid else []) for ids in part.column("ids")], pa.string())
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("ids"), texts],
                                                  ["doc_id", "ids", "decoded"])
-    return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id long, ids array<int>, decoded string")
+    return run
+
+
+def _texts(docs: DataFrame) -> DataFrame:
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+
+
+def encode_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
+    """``doc_id`` and ``ids`` (array of int) of every text.
+
+    ``docs`` needs ``doc_id`` and ``text``; null and empty texts have no ids.  Repeated rows are
+    encoded alike and other columns are ignored.
+    """
+    return _texts(docs).mapInArrow(_encoding(read_definition(tokenizer)), "doc_id long, ids array<int>")
+
+
+def decode_documents(encoded: DataFrame, tokenizer: str) -> DataFrame:
+    """``doc_id`` and ``ids`` with ``decoded``, the text that the ids of each row stand for."""
+    return encoded.select("doc_id", "ids").mapInArrow(_decoding(read_definition(tokenizer)),
+                                                      "doc_id long, ids array<int>, decoded string")
+
+
+def round_trip(docs: DataFrame, tokenizer: str) -> DataFrame:
+    """``encode_documents`` and ``decode_documents`` in one task per partition, so ids stay in its worker."""
+    definition = read_definition(tokenizer)
+    encode, decode = _encoding(definition), _decoding(definition)
+    return _texts(docs).mapInArrow(lambda batches: decode(encode(batches)), "doc_id long, ids array<int>, decoded string")
 
 
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document; digests of both directions."""
-    encoded = encode_documents(read(spark, data_dir, "documents"), tokenizer_file())
-    return decode_documents(encoded, tokenizer_file()).select(
+    return round_trip(read(spark, data_dir, "documents"), tokenizer_file()).select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -83,9 +83,9 @@ def cut_documents(docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE_TOKE
     and empty texts give one piece of one token.  Only documents above ``capacity`` are cut; all
     their pieces but the first are full.
     """
+    encode, cut = map_token_ids(tokenizer), _pieces(capacity, SEPARATOR_ID)
     return (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-            .mapInArrow(map_token_ids(tokenizer), "doc_id long, ids binary")
-            .mapInArrow(_pieces(capacity, SEPARATOR_ID), "doc_id long, piece int, start long, length long, ids binary"))
+            .mapInArrow(lambda batches: cut(encode(batches)), "doc_id long, piece int, start long, length long, ids binary"))
 
 
 def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, open_sequences: int = OPEN_SEQUENCES) -> DataFrame:

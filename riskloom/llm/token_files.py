@@ -23,7 +23,7 @@ from riskloom.session import run_folder
 
 BLOCK_IDS = 1 << 20
 END_ID = 2
-BLOCK_SCHEMA = ("part int, number int, docs long, tokens long, doc_ids binary, lengths binary, "
+BLOCK_SCHEMA = ("part int, number int, docs long, tokens long, without_id long, doc_ids binary, lengths binary, "
                 "id_table binary, control binary, data binary")
 _LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3) + 1  # byte lengths named by each control byte
 
@@ -48,26 +48,27 @@ def unpack_numbers(control: bytes, data: bytes, count: int) -> np.ndarray:
 
 
 def encode_block(doc_ids: list[int | None], ids: list[np.ndarray]) -> dict:
-    """One block from documents' ids."""
+    """One block from documents' ids; documents without a doc_id come first and are counted apart."""
     every = np.concatenate(ids)
     counts = np.bincount(every)
     table = np.argsort(-counts, kind="stable")[:np.count_nonzero(counts)]
     rank = np.zeros(len(counts), dtype=np.uint32)
     rank[table] = np.arange(len(table), dtype=np.uint32)
     control, data = pack_numbers(rank[every])
-    return {"docs": len(ids), "tokens": len(every),
-            "doc_ids": np.array([-1 if i is None else i for i in doc_ids], dtype="<i8").tobytes(),
+    return {"docs": len(ids), "tokens": len(every), "without_id": doc_ids.count(None),
+            "doc_ids": np.array([i for i in doc_ids if i is not None], dtype="<i8").tobytes(),
             "lengths": np.array([len(x) for x in ids], dtype="<i8").tobytes(),
             "id_table": table.astype("<u4").tobytes(), "control": control, "data": data}
 
 
-def decode_block(block: dict) -> Iterator[tuple[int, np.ndarray]]:
+def decode_block(block: dict) -> Iterator[tuple[int | None, np.ndarray]]:
     """Documents of a block: (doc_id, ids)."""
     numbers = unpack_numbers(block["control"], block["data"], block["tokens"])
     ids = np.frombuffer(block["id_table"], dtype="<u4")[numbers]
     ends = np.cumsum(np.frombuffer(block["lengths"], dtype="<i8"))
-    for doc_id, end, start in zip(np.frombuffer(block["doc_ids"], dtype="<i8"), ends, np.append(0, ends)):
-        yield int(doc_id), ids[start:end]
+    doc_ids = [None] * block["without_id"] + np.frombuffer(block["doc_ids"], dtype="<i8").tolist()
+    for doc_id, end, start in zip(doc_ids, ends, np.append(0, ends)):
+        yield doc_id, ids[start:end]
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -95,14 +96,15 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str) -> None:
     """Write the ids of every document, each followed by the end id, in ascending doc_id order.
 
     ``docs`` needs ``doc_id`` and ``text``; null and empty texts hold only the end id.  Rows
-    without an id come first.  A table without rows gives a folder without blocks.
+    without an id come first.  Repeated rows are written each time, other columns are ignored, and
+    a table without rows gives a folder without blocks.
     """
     spark = docs.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    encode = map_token_ids(tokenizer)
     (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
      .repartitionByRange(parts, "doc_id").sortWithinPartitions("doc_id")
-     .mapInArrow(map_token_ids(tokenizer), "doc_id long, ids binary")
-     .mapInArrow(_blocks, BLOCK_SCHEMA).write.parquet(folder))
+     .mapInArrow(lambda batches: _blocks(encode(batches)), BLOCK_SCHEMA).write.parquet(folder))
 
 
 def _documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -115,7 +117,7 @@ def _documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 sizes = np.array([len(ids) for _, ids in rows])
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([block["part"]] * len(rows), pa.int32()), pa.array([block["number"]] * len(rows), pa.int32()),
-                     pa.array([None if i == -1 else i for i, _ in rows], pa.int64()),
+                     pa.array([i for i, _ in rows], pa.int64()),
                      pa.array(before + np.cumsum(sizes) - sizes), pa.array(sizes),
                      pa.array([ids.tobytes() for _, ids in rows], pa.binary())],
                     ["part", "number", "doc_id", "place", "n_tokens", "ids"])

@@ -30,14 +30,20 @@ def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
 class PieceMemory:
     """Encodes texts as little-endian 32-bit ids, asking ``encode_many`` for each piece once.
 
-    At most ``KNOWN_PIECES`` pieces are remembered; the memory is emptied when it is full,
-    which costs time and changes no result.  Texts that hold a special token are not cut.
+    At most ``KNOWN_PIECES`` pieces are remembered.  A full memory forgets all but the pieces that
+    repeat in the latest texts, which costs time and changes no result.  Texts that hold a
+    special token are not cut.
     """
 
     def __init__(self, encode_many: Callable[[list[str]], list[bytes]], special: list[str]):
         self.encode_many = encode_many
         self.special = special
         self.known: dict[str, bytes] = {}
+        self.repeated: list[str] = []
+
+    def forget_rare(self) -> None:
+        """Keep only the pieces that repeat in the latest texts."""
+        self.known = {piece: self.known[piece] for piece in self.repeated if piece in self.known}
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """Ids of each text (null: none); new pieces of all of them are encoded together."""
@@ -49,11 +55,12 @@ class PieceMemory:
         later[starts[:-1]] = False
         pieces = cut.values.filter(pa.array(later)).dictionary_encode()
         distinct = pieces.dictionary.to_pylist()
+        self.repeated = [distinct[i] for i in np.flatnonzero(np.bincount(pieces.indices.to_numpy()) > 1)]
 
         new = [piece for piece in distinct if piece not in self.known]
         if len(self.known) + len(new) > KNOWN_PIECES:
-            self.known.clear()
-            new = distinct
+            self.forget_rare()
+            new = [piece for piece in distinct if piece not in self.known]
         alone = [t if u else t.partition(" ")[0] for t, u in zip(whole, uncut)]
         found = self.encode_many(alone + [" " + piece for piece in new])
         self.known.update(zip(new, found[len(whole):]))
@@ -126,12 +133,16 @@ def read_definition(path: str) -> str:
 
 
 def map_token_ids(path: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Task function from (doc_id, text) to (doc_id, ids), ids as 32-bit little-endian bytes."""
+    """Task function from (doc_id, text) to (doc_id, ids), ids as 32-bit little-endian bytes.
+
+    A worker that outlives the task keeps its tokenizer and the pieces that repeat.
+    """
     definition = read_definition(path)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(definition).encode
+        memory = encoder(definition)
         for batch in batches:
             for part in text_slices(batch, 1):
-                yield pa.RecordBatch.from_arrays([part.column(0), encode(part.column(1))], ["doc_id", "ids"])
+                yield pa.RecordBatch.from_arrays([part.column(0), memory.encode(part.column(1))], ["doc_id", "ids"])
+        memory.forget_rare()
     return run

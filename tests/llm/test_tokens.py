@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from riskloom.llm.bpe import TrieEncoder, decode_documents, encode_documents
+from riskloom.llm.bpe import TrieEncoder, decode_documents, encode_documents, round_trip
 from riskloom.llm.packing import OpenSequences, cut_documents, pack
 from riskloom.llm.token_files import pack_numbers, read_token_files, unpack_numbers, with_starts, write_token_files
 from riskloom.llm.token_ids import encoder, read_definition, tokenizer_file
@@ -43,6 +43,16 @@ def test_piecewise_ids_equal_the_library(library, texts):
     assert [np.frombuffer(found.encode(pa.array([t]))[0].as_py(), dtype="<u4").tolist() for t in texts] == expected(library, texts)
 
 
+def test_a_full_memory_changes_no_result(library, texts, monkeypatch):
+    monkeypatch.setattr("riskloom.llm.token_ids.KNOWN_PIECES", 50)
+    found = encoder.__wrapped__(read_definition(tokenizer_file()))
+    for start in range(0, len(texts), 40):
+        part = texts[start:start + 40]
+        assert [np.frombuffer(x, dtype="<u4").tolist() for x in found.encode(pa.array(part)).to_pylist()] == expected(library, part)
+    found.forget_rare()
+    assert set(found.known) <= set(found.repeated)
+
+
 def test_trie_encodes_every_vocabulary_entry_and_text(library, texts):
     trie = TrieEncoder(read_definition(tokenizer_file()))
     words = trie.encode_words(set(trie.ids))
@@ -54,6 +64,8 @@ def test_encode_and_decode_documents(spark, library, texts):
     rows = [*enumerate(texts), (None, None)]
     docs = spark.createDataFrame([(i, t, "x") for i, t in rows], "doc_id long, text string, ids string")
     found = {r.doc_id: r for r in decode_documents(encode_documents(docs, tokenizer_file()), tokenizer_file()).collect()}
+    assert {r.doc_id: r for r in round_trip(docs, tokenizer_file()).collect()} == found
+    assert round_trip(docs.where("false"), tokenizer_file()).count() == 0
     for (i, text), ids in zip(rows, [*expected(library, texts), []]):
         assert found[i].ids == ids and found[i].decoded == library.decode(ids, skip_special_tokens=False)
 
@@ -66,11 +78,13 @@ def test_numbers_round_trip():
 
 def test_token_files_round_trip(spark, library, texts, scratch_dir, monkeypatch):
     monkeypatch.setattr("riskloom.llm.token_files.BLOCK_IDS", 500)
-    docs = spark.createDataFrame([(i * 3, t) for i, t in enumerate(texts)][::-1] + [(None, None)], "doc_id long, text string")
+    docs = spark.createDataFrame([(i * 3, t) for i, t in enumerate(texts)][::-1] + [(None, None), (None, ""), (-1, "")],
+                                 "doc_id long, text string")
     write_token_files(docs, f"{scratch_dir}/ids", tokenizer_file())
     found = with_starts(read_token_files(spark, f"{scratch_dir}/ids"), f"{scratch_dir}/ids").orderBy("start").collect()
     start = 0
-    for row, doc_id, ids in zip(found, [None, *range(0, 3 * len(texts), 3)], [[], *expected(library, texts)], strict=True):
+    for row, doc_id, ids in zip(found, [None, None, -1, *range(0, 3 * len(texts), 3)],
+                                [[], [], [], *expected(library, texts)], strict=True):
         assert (row.doc_id, row.start, row.n_tokens) == (doc_id, start, len(ids) + 1)
         assert np.frombuffer(row.ids, dtype="<u4").tolist() == [*ids, 2]
         start += len(ids) + 1
