@@ -7,8 +7,8 @@ word at a cost when no arc fits.  States and arcs are tables keyed by 64-bit has
 
 Which arcs a text takes depends on the n-grams at each place alone, so the weights are moved
 along the paths: each n-gram carries what it changes in the total, and the score of a text is
-the sum over its words and n-grams.  Common ones are looked up in each task; the others are
-joined to the texts.
+the sum over its words and n-grams.  The most frequent ones are looked up in each task; the
+others are joined to the texts.
 
 Words are lower-cased (A-Z) runs outside ``[\\x20\\x09-\\x0D]``; every text ends with an end token.
 """
@@ -23,18 +23,20 @@ from math import log10
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.llm.labelled import fold
 from riskloom.llm.shingles import mix, word_hashes
 from riskloom.llm.tables import read
+from riskloom.llm.token_ids import text_slices
 from riskloom.session import run_folder
 
 ORDER = 3
 LEAST_COUNT = 2
-MOST_COMMON = 1 << 20  # words, and n-grams of each order, that tasks look up themselves
+LOOKED_UP = 1 << 21  # words and n-grams that tasks look up themselves
 DISCOUNT = 0.5
+ADDED = ["known", "base", "weight"]
 END = b"\n"  # no word can be a line break
 _END_KEY = np.uint64(0x5851F42D4C957F2D)
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -146,7 +148,9 @@ def count_ngrams(texts: DataFrame, order: int, shorter: DataFrame) -> DataFrame:
 
 
 def build_automaton(training: DataFrame, words: DataFrame, total: int, types: int, folder: str) -> DataFrame:
-    """``key``, count ``n`` and ``weight`` of every word and n-gram that changes a text's score.
+    """What every word and n-gram adds to a text: ``key``, count ``n``, ``known``, ``base`` and ``weight``.
+
+    ``known`` is 1 for words and ``base`` the logarithm of their plain frequency, both 0 for n-grams.
 
     Absolute discounting: what the arcs of a state leave of its mass pays for its failure arc.
     A word or n-gram carries the failure cost of the state it leads to; an n-gram also carries
@@ -155,7 +159,10 @@ def build_automaton(training: DataFrame, words: DataFrame, total: int, types: in
     spark = training.sparkSession
     words.mapInArrow(_word_keys, "key long, n long").withColumn("p", F.log10(F.col("n") / (total + types))).write.parquet(
         f"{folder}/arcs1")
-    shorter, weights = spark.read.parquet(f"{folder}/arcs1"), []
+    shorter = spark.read.parquet(f"{folder}/arcs1")
+    weights = [shorter.select("key", "n", F.lit(1).alias("known"), F.log10((F.col("n") + 0.1) / (total + 0.1 * (types + 1))).alias(
+        "base"), F.col("p").alias("weight"))]
+    no_word = [F.lit(0).alias("known"), F.lit(0.0).alias("base")]
     for order in range(2, ORDER + 1):
         counted = count_ngrams(training, order, shorter.where(F.col("n") >= LEAST_COUNT))
         context = shorter.select(F.col("key").alias("context"), F.col("n").alias("context_n"))
@@ -167,15 +174,34 @@ def build_automaton(training: DataFrame, words: DataFrame, total: int, types: in
         arcs.groupBy("context").agg(F.max("context_n").alias("context_n"), F.log10(left("p") / left("lower")).alias("failure")
                                     ).write.parquet(f"{folder}/states{order}")
         states = spark.read.parquet(f"{folder}/states{order}")
-        weights.append(states.select("context", "context_n", "failure").toDF("key", "n", "weight"))
+        weights.append(states.select(F.col("context").alias("key"), F.col("context_n").alias("n"), *no_word,
+                                     F.col("failure").alias("weight")))
         weights.append(arcs.join(states.select("context", "failure"), "context").select(
-            "key", "n", (F.col("p") - F.col("lower") - F.col("failure")).alias("weight")))
+            "key", "n", *no_word, (F.col("p") - F.col("lower") - F.col("failure")).alias("weight")))
         shorter = arcs
-    reduce(DataFrame.union, weights).groupBy("key").agg(F.max("n").alias("n"), F.sum("weight").alias("weight")).write.parquet(
+    reduce(DataFrame.union, weights).groupBy("key").agg(F.max("n").alias("n"), *(F.sum(c).alias(c) for c in ADDED)).write.parquet(
         f"{folder}/weights")
     return spark.read.parquet(f"{folder}/weights")
 
 
+def most_frequent(table: DataFrame, most: int) -> Column:
+    """Condition that takes rows by falling count ``n``, as many as fit in ``most``; like counts stay together."""
+    size = F.floor(16 * F.log2("n"))
+    least, taken = 1 << 20, 0
+    for at, rows in sorted(table.groupBy(size).count().collect(), reverse=True):  # at most 1,024 sizes
+        taken += rows
+        if taken > most:
+            break
+        least = at
+    return size >= least
+
+
+def _lists(values: np.ndarray, owners: np.ndarray, rows: int) -> pa.ListArray:
+    """The values of each row, from values in the order of the rows that own them."""
+    ends = np.cumsum(np.bincount(owners, minlength=rows))
+    return pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array(values.view(np.int64)))
+
+
 def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     """Score every text with counts and an automaton learned from the training texts.
 
@@ -189,66 +215,51 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     folder = run_folder(spark, "language_model")
     count_words(training).write.parquet(f"{folder}/words")
     counts = spark.read.parquet(f"{folder}/words")
-    total, kinds = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    # At most MOST_COMMON words can each hold this share of all tokens, and so can n-grams of one length.
-    common = F.col("n") * MOST_COMMON >= total
-    frequent = counts.where(common | (F.col("word") == F.lit(END))).toPandas()
-    numbers = {bytes(w): i for i, w in enumerate(frequent["word"])}
-    types = max(kinds, 1)
-    plain = lambda n: log10((n or types) / (total + types))  # unseen words share the weight of one per distinct word
-    base = lambda n: log10((n + 0.1) / (total + 0.1 * (kinds + 1)))
+    total, types = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     weights = build_automaton(training, counts, total, types, folder)
-    near = weights.where(common).select("key", "weight").toPandas()
-    keys = near["key"].to_numpy(np.int64).view(np.uint64)
+    frequent = most_frequent(weights, LOOKED_UP)
+    near = weights.where(frequent).sort("key").toArrow()
+    # Keys are signed in tables, so they are put in their unsigned order.
+    keys = near["key"].to_numpy().view(np.uint64)
     order = np.argsort(keys)
-    shared = spark.sparkContext.broadcast((
-        numbers, np.array([[base(n), plain(n)] for n in frequent["n"]]).reshape(-1, 2), keys[order],
-        near["weight"].to_numpy(np.float64)[order], KeyFilter(weights.where(~common))))
+    shared = spark.sparkContext.broadcast((keys[order], [near[c].to_numpy()[order] for c in ADDED],
+                                           KeyFilter(weights.where(~frequent))))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbers, values, common_keys, common_weights, others = shared.value
+        table, added, others = shared.value
         row = TaskContext.get().partitionId() << 40
         for batch in batches:
-            out = []
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                words = words_of(text.as_py())
-                found = [numbers.get(w, -1) for w in words]
-                rare = Counter(w for w, i in zip(words, found) if i < 0)
-                frequent = np.array([i for i in found if i >= 0], dtype=np.int64)
-                sums = values[frequent].sum(axis=0) if len(frequent) else np.zeros(2)
-                grams = np.concatenate(gram_keys(text.as_py(), ORDER))
-                if len(common_keys):
-                    at = np.minimum(np.searchsorted(common_keys, grams), len(common_keys) - 1)
-                    here = common_keys[at] == grams
-                    sums[1] += common_weights[at[here]].sum()
-                    grams = grams[~here]
-                out.append((row, doc_id, len(words), len(frequent), float(sums[0]), float(sums[1]), list(rare),
-                            list(rare.values()), grams[others.may_hold(grams)].view(np.int64)))
-                row += 1
-            columns = [pa.int64()] * 4 + [pa.float64()] * 2 + [pa.list_(pa.binary()), pa.list_(pa.int32()), pa.list_(pa.int64())]
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), columns)] if out else
-                                             [pa.array([], t) for t in columns],
-                                             ["row", "doc_id", "n_tokens", "n_known", "base", "read", "rare", "times", "grams"])
+            for part in text_slices(batch, 1):
+                found = [gram_keys(text.as_py(), ORDER) for text in part.column(1)]
+                grams = np.concatenate([keys for text in found for keys in text])
+                owners = np.repeat(np.arange(len(found)), [sum(map(len, text)) for text in found])
+                order = np.argsort(grams)  # neighbouring keys are found fast one after another
+                at = np.searchsorted(table, grams[order])
+                here = np.append(table, np.uint64(0))[at] == grams[order] if len(table) else np.zeros(len(grams), bool)
+                here &= at < len(table)
+                sums = [np.bincount(owners[order[here]], values[at[here]], len(found)) for values in added]
+                left = np.ones(len(grams), dtype=bool)
+                left[order[here]] = False
+                left[left] = others.may_hold(grams[left])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.arange(row, row + len(found))), part.column(0), pa.array([len(text[0]) for text in found], pa.int64()),
+                     *(pa.array(x.astype(np.float64)) for x in sums), _lists(grams[left], owners[left], len(found))],
+                    ["row", "doc_id", "n_tokens", *ADDED, "grams"])
+                row += len(found)
 
     (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        run, "row long, doc_id long, n_tokens long, n_known long, base double, read double, rare array<binary>, "
-             "times array<int>, grams array<long>").write.parquet(f"{folder}/read"))
+        run, "row long, doc_id long, n_tokens long, known double, base double, weight double, grams array<long>")
+     .write.parquet(f"{folder}/read"))
     texts = spark.read.parquet(f"{folder}/read")
-    rare = texts.select("row", F.explode(F.arrays_zip("rare", "times")).alias("x")).select(
-        "row", F.col("x.rare").alias("word"), F.col("x.times").alias("times"))
-    n = F.coalesce("n", F.lit(0))
-    sums = rare.join(counts, "word", "left").select("row", "times", n.alias("n")).repartition("row").groupBy("row").agg(
-        F.sum(F.when(F.col("n") > 0, F.col("times")).otherwise(0)).alias("more_known"),
-        F.sum(F.col("times") * F.log10((F.col("n") + 0.1) / (total + 0.1 * (kinds + 1)))).alias("more_base"),
-        F.sum(F.col("times") * F.log10(F.when(F.col("n") > 0, F.col("n")).otherwise(types) / (total + types))).alias(
-            "more_read"))
-    longer = (texts.select("row", F.explode("grams").alias("key")).join(weights.where(~common).select("key", "weight"), "key")
-              .select("row", "weight").repartition("row").groupBy("row").agg(F.sum("weight").alias("more_weight")))
-    zero = lambda column: F.coalesce(column, F.lit(0))
-    return texts.drop("rare", "times", "grams").join(sums, "row", "left").join(longer, "row", "left").select(
-        "doc_id", "n_tokens", (F.col("n_known") + zero("more_known")).alias("n_known"),
-        F.lit(total).cast("long").alias("train_tokens"), (F.col("base") + zero("more_base")).alias("base_score"),
-        (F.col("read") + zero("more_read") + zero("more_weight")).alias("score"))
+    more = (texts.select("row", F.explode("grams").alias("key")).join(weights.where(~frequent).drop("n"), "key")
+            .repartition("row").groupBy("row").agg(*(F.sum(c).alias(f"more_{c}") for c in ADDED)))
+    known, base, weight = (F.col(c) + F.coalesce(f"more_{c}", F.lit(0)) for c in ADDED)
+    unseen = F.col("n_tokens") - known
+    # Unseen words share the weight of one per distinct word.
+    return texts.join(more, "row", "left").select(
+        "doc_id", "n_tokens", known.cast("long").alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
+        (base + unseen * log10(0.1 / (total + 0.1 * (types + 1)))).alias("base_score"),
+        (weight + unseen * log10(max(types, 1) / (total + max(types, 1)))).alias("score"))
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:

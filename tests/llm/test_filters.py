@@ -108,9 +108,9 @@ def test_language_model_counts_and_order(docs, corpus):
     assert score_texts(docs, training.where("false")).where("n_known = 0 and score <= 0").count() == docs.count()
 
 
-@pytest.mark.parametrize("most_common", [1 << 20, 1])
-def test_language_model_keeps_repeated_ngrams_at_every_size(spark, monkeypatch, most_common):
-    monkeypatch.setattr(language_model, "MOST_COMMON", most_common)
+@pytest.mark.parametrize("looked_up", [1 << 21, 300, 0])
+def test_language_model_keeps_repeated_ngrams_at_every_size(spark, monkeypatch, looked_up):
+    monkeypatch.setattr(language_model, "LOOKED_UP", looked_up)
     rng = random.Random(2)
     # Made-up texts: pairs that occur twice must count although the corpus holds 600,000 tokens.
     texts = ["north wind brings cold rain", "the north wind brings snow", *(
