@@ -148,40 +148,38 @@ def count_ngrams(texts: DataFrame, order: int, shorter: DataFrame) -> DataFrame:
 
 
 def build_automaton(training: DataFrame, words: DataFrame, total: int, types: int, folder: str) -> DataFrame:
-    """What every word and n-gram adds to a text: ``key``, count ``n``, ``known``, ``base`` and ``weight``.
-
-    ``known`` is 1 for words and ``base`` the logarithm of their plain frequency, both 0 for n-grams.
+    """What words, n-grams and states add to a text that holds them: ``key``, count ``n``, ``base`` and ``weight``.
 
     Absolute discounting: what the arcs of a state leave of its mass pays for its failure arc.
-    A word or n-gram carries the failure cost of the state it leads to; an n-gram also carries
-    what its arc gains over the failure arc and the arc that reads its last word from there.
+    An arc carries what it gains over the failure arc and the arc that reads its last word from
+    there; a state carries its failure cost, in a row of its own with the key of its n-gram.
+    ``base`` is the logarithm of a word's plain frequency, below 0, and 0 for all others.
     """
     spark = training.sparkSession
-    words.mapInArrow(_word_keys, "key long, n long").withColumn("p", F.log10(F.col("n") / (total + types))).write.parquet(
-        f"{folder}/arcs1")
+    words.mapInArrow(_word_keys, "key long, n long").select(
+        "key", "n", F.log10((F.col("n") + 0.1) / (total + 0.1 * (types + 1))).alias("base"),
+        F.log10(F.col("n") / (total + types)).alias("p")).write.parquet(f"{folder}/arcs1")
     shorter = spark.read.parquet(f"{folder}/arcs1")
-    weights = [shorter.select("key", "n", F.lit(1).alias("known"), F.log10((F.col("n") + 0.1) / (total + 0.1 * (types + 1))).alias(
-        "base"), F.col("p").alias("weight"))]
-    no_word = [F.lit(0).alias("known"), F.lit(0.0).alias("base")]
+    added, no_word = [shorter.withColumnRenamed("p", "weight")], F.lit(0.0).alias("base")
     for order in range(2, ORDER + 1):
         counted = count_ngrams(training, order, shorter.where(F.col("n") >= LEAST_COUNT))
         context = shorter.select(F.col("key").alias("context"), F.col("n").alias("context_n"))
         rest = shorter.select(F.col("key").alias("rest"), F.col("p").alias("lower"))
-        (counted.join(context, "context").join(rest, "rest").drop("rest")
+        # The join on the context comes last, so each file holds whole states and their sums move few rows.
+        (counted.join(rest, "rest").drop("rest").join(context, "context")
          .withColumn("p", F.log10((F.col("n") - DISCOUNT) / F.col("context_n"))).write.parquet(f"{folder}/arcs{order}"))
         arcs = spark.read.parquet(f"{folder}/arcs{order}")
         left = lambda p: F.greatest(1 - F.sum(F.pow(F.lit(10.0), p)), F.lit(1e-9))
-        arcs.groupBy("context").agg(F.max("context_n").alias("context_n"), F.log10(left("p") / left("lower")).alias("failure")
+        arcs.groupBy("context").agg(F.max("context_n").alias("n"), F.log10(left("p") / left("lower")).alias("failure")
                                     ).write.parquet(f"{folder}/states{order}")
         states = spark.read.parquet(f"{folder}/states{order}")
-        weights.append(states.select(F.col("context").alias("key"), F.col("context_n").alias("n"), *no_word,
-                                     F.col("failure").alias("weight")))
-        weights.append(arcs.join(states.select("context", "failure"), "context").select(
-            "key", "n", *no_word, (F.col("p") - F.col("lower") - F.col("failure")).alias("weight")))
+        arcs.select("key", "n", "context", (F.col("p") - F.col("lower")).alias("gain")).join(
+            states.select("context", "failure"), "context").select(
+            "key", "n", (F.col("gain") - F.col("failure")).alias("weight")).write.parquet(f"{folder}/gains{order}")
+        added.append(states.select(F.col("context").alias("key"), "n", no_word, F.col("failure").alias("weight")))
+        added.append(spark.read.parquet(f"{folder}/gains{order}").select("key", "n", no_word, "weight"))
         shorter = arcs
-    reduce(DataFrame.union, weights).groupBy("key").agg(F.max("n").alias("n"), *(F.sum(c).alias(c) for c in ADDED)).write.parquet(
-        f"{folder}/weights")
-    return spark.read.parquet(f"{folder}/weights")
+    return reduce(DataFrame.union, added)
 
 
 def most_frequent(table: DataFrame, most: int) -> Column:
@@ -218,12 +216,12 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     total, types = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     weights = build_automaton(training, counts, total, types, folder)
     frequent = most_frequent(weights, LOOKED_UP)
-    near = weights.where(frequent).sort("key").toArrow()
-    # Keys are signed in tables, so they are put in their unsigned order.
-    keys = near["key"].to_numpy().view(np.uint64)
-    order = np.argsort(keys)
-    shared = spark.sparkContext.broadcast((keys[order], [near[c].to_numpy()[order] for c in ADDED],
-                                           KeyFilter(weights.where(~frequent))))
+    near = weights.where(frequent).drop("n").toArrow()
+    keys, places = np.unique(near["key"].to_numpy().view(np.uint64), return_inverse=True)
+    shared = spark.sparkContext.broadcast((
+        keys, [np.bincount(places, near[c].to_numpy(), len(keys)) for c in ("base", "weight")],
+        KeyFilter(weights.where(~frequent))))
+    del near, keys, places
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table, added, others = shared.value
@@ -237,7 +235,8 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
                 at = np.searchsorted(table, grams[order])
                 here = np.append(table, np.uint64(0))[at] == grams[order] if len(table) else np.zeros(len(grams), bool)
                 here &= at < len(table)
-                sums = [np.bincount(owners[order[here]], values[at[here]], len(found)) for values in added]
+                holders, (base, weight) = owners[order[here]], (values[at[here]] for values in added)
+                sums = [np.bincount(holders, values, len(found)) for values in (base < 0, base, weight)]
                 left = np.ones(len(grams), dtype=bool)
                 left[order[here]] = False
                 left[left] = others.may_hold(grams[left])
@@ -252,7 +251,7 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
      .write.parquet(f"{folder}/read"))
     texts = spark.read.parquet(f"{folder}/read")
     more = (texts.select("row", F.explode("grams").alias("key")).join(weights.where(~frequent).drop("n"), "key")
-            .repartition("row").groupBy("row").agg(*(F.sum(c).alias(f"more_{c}") for c in ADDED)))
+            .withColumn("known", (F.col("base") < 0).cast("int")).groupBy("row").agg(*(F.sum(c).alias(f"more_{c}") for c in ADDED)))
     known, base, weight = (F.col(c) + F.coalesce(f"more_{c}", F.lit(0)) for c in ADDED)
     unseen = F.col("n_tokens") - known
     # Unseen words share the weight of one per distinct word.
