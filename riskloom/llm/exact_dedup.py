@@ -51,7 +51,10 @@ def _seen_digests(spark: SparkSession, folder: str) -> DataFrame:
         for name, value in before.items():
             spark.conf.unset(name) if value is None else spark.conf.set(name, value)
     updates = read_batches(spark, f"{folder}/seen", state.schema)
-    return updates.groupBy("text_sha256").agg(F.min("first").alias("first"), F.max("group_size").alias("group_size"))
+    # Written, so that the join with it can split a digest with many copies over tasks.
+    (updates.groupBy("text_sha256").agg(F.min("first").alias("first"), F.max("group_size").alias("group_size"))
+     .write.parquet(f"{folder}/groups"))
+    return spark.read.parquet(f"{folder}/groups")
 
 
 def exact_duplicates(docs: DataFrame, digest=lambda text: F.sha2(text, 256)) -> DataFrame:
