@@ -121,6 +121,8 @@ def count_ngrams(texts: DataFrame, order: int, shorter: DataFrame) -> DataFrame:
         def take() -> pa.RecordBatch:
             contexts, rests = (np.concatenate(x) for x in zip(*waiting))
             _, first, counts = np.unique(longer_keys(contexts, rests), return_index=True, return_counts=True)
+            order = np.argsort(contexts[first])  # rows with one context side by side are compressed well in the shuffle
+            first, counts = first[order], counts[order]
             return pa.RecordBatch.from_arrays([pa.array(x.view(np.int64)) for x in (contexts[first], rests[first], counts)],
                                               ["context", "rest", "n"])
 
