@@ -2,10 +2,10 @@
 
 Parser events cut a page into lines, one per block element, and count the tags in each.
 The ratio of text to tags is smoothed over neighbouring lines; lines above a threshold mark
-the content.  The smallest part of the page that holds them all is the content region, and
-every line in it is kept, however short; so is every line of an article or main part.  Parts
-that are never content, such as menus and forms, are left out by their element or by the
-words in their class, id or role.
+the content.  The smallest part of the page that holds them all is the content region.  It grows
+to the article or main part around it and to articles next to that one, and every line in it is
+kept, however short.  Parts that are never content, such as menus and forms, are left out by
+their element or by a class, id or role that says so.
 """
 
 from __future__ import annotations
@@ -33,24 +33,30 @@ CLOSES_PARAGRAPH = set("address article aside blockquote center details dialog d
 IMPLIED_ENDS = {tag: ({"p"}, {"table", "td", "th", "caption", "button", "object", "template"}) for tag in CLOSES_PARAGRAPH} | {
     "li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
     "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}), "tr": ({"tr"}, {"table"})}
-BOILERPLATE = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|alert|popup|modal|newsletter|subscribe|"
-    r"nav\w*|menu|breadcrumbs?|sidebar|footer|header|masthead|share|social|related|comments?|replies|disqus|login|search|"
-    r"widget|toolbar|pagination|contentinfo|complementary)(?:$|[\s_-])", re.IGNORECASE)
-# Names such as has-sidebar tell what stands beside or inside an element, not what it is.
-ABOUT_OTHERS = re.compile(r"(?:^|(?<=[\s_-]))(?:has|no|with|without)[_-]\S*", re.IGNORECASE)
+# Names of parts that are no content, and words that may stand with them, as in "site-footer" or "cookie-bar".
+READERS = set("comment comments disqus related replies".split())
+BOILERPLATE = READERS | set(
+    "ad ads advert advertisement advertisements adverts alert banner breadcrumb breadcrumbs complementary consent contentinfo "
+    "cookie cookies footer header login masthead menu modal nav navbar navigation newsletter notice pagination popup promo "
+    "promotion search share sharing sidebar social sponsor sponsored sponsors subscribe toolbar widget".split())
+WITH_NAMES = set("area bar block bottom box button buttons container form inner left link links list main page right section "
+                 "site slot thread top unit wrapper".split())
 
 
-def names_boilerplate(names: str) -> bool:
-    """Whether the class, id or role of an element marks it as something other than content."""
-    return bool(names) and bool(BOILERPLATE.search(ABOUT_OTHERS.sub("", names)))
+def boilerplate_names(names: str) -> set[str]:
+    """Words by which a class, id or role marks an element as no content.
+
+    A name counts as a whole: "entry-header" and "has-sidebar" say something else.
+    """
+    parts = [set(re.split(r"[-_\d]+", name)) - {""} for name in names.lower().split()]
+    return {word for words in parts if words <= BOILERPLATE | WITH_NAMES for word in words & BOILERPLATE}
 
 
 class Element(NamedTuple):
     """An open element; ``block`` numbers the innermost element around its text that is not inline."""
 
     tag: str
-    never: bool  # hidden by an element or attribute, with all it holds
+    never: bool  # hidden by an element, an attribute or as readers' comments, with all it holds
     named: bool  # hidden by a name, up to the next article or main part
     block: int
 
@@ -61,7 +67,8 @@ class PageLines(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.open = [Element("", False, False, 0)]
-        self.parents, self.in_article = [0], [False]  # of each block; a block has a higher number than its parent
+        # Of each block; a block has a higher number than its parent.
+        self.parents, self.is_article, self.in_article = [0], [False], [False]
         self.tags, self.parts = 0, []
         self.lines: list[tuple[int, int, str]] = []
 
@@ -92,14 +99,19 @@ class PageLines(HTMLParser):
         _, never, named, block = self.open[-1]
         never = (never or tag in NEVER_CONTENT or (tag == "header" and not self.in_article[block])
                  or any(key == "hidden" for key, _ in attrs))
-        boilerplate = names_boilerplate(" ".join(value or "" for key, value in attrs if key in ("class", "id", "role")))
+        names = boilerplate_names(" ".join(value or "" for key, value in attrs if key in ("class", "id", "role")))
+        if self.in_article[block]:
+            names -= {"header", "widget"}
+        if tag not in ("html", "body", "main"):
+            never = never or bool(names & READERS)
         if tag in ("article", "main"):
-            named = named and boilerplate
+            named = named and bool(names)
         elif tag not in ("html", "body"):
-            named = named or boilerplate
+            named = named or bool(names)
         if tag not in INLINE:
             self.parents.append(block)
-            self.in_article.append(self.in_article[block] or tag in ("article", "main"))
+            self.is_article.append(tag in ("article", "main"))
+            self.in_article.append(self.in_article[block] or self.is_article[-1])
             block = len(self.parents) - 1
         self.open.append(Element(tag, never, named, block))
 
@@ -142,15 +154,23 @@ def content_lines(ratios: np.ndarray) -> np.ndarray:
     return smooth >= (low + high) / 2
 
 
-def content_region(parents: list[int], blocks: list[int]) -> list[bool]:
-    """For each block of a page, whether it is in the smallest one that holds all the given blocks."""
+def content_region(parents: list[int], articles: list[bool], blocks: list[int]) -> list[bool]:
+    """For each block of a page, whether it is in the region around the given blocks.
+
+    That is the smallest block that holds them all or, if it lies in an article or main part,
+    that part and the ones next to it.
+    """
     top = blocks[0]
     for block in blocks:
         while block != top:  # the higher number cannot hold the other one
             block, top = min(block, top), parents[max(block, top)]
+    holder = top
+    while holder and not articles[holder]:
+        holder = parents[holder]
     inside = [False] * len(parents)
     for block, parent in enumerate(parents):
-        inside[block] = block == top or inside[parent]
+        beside = bool(holder) and articles[block] and parent == parents[holder]
+        inside[block] = block == top or beside or inside[parent]
     return inside
 
 
@@ -164,8 +184,8 @@ def main_text(html: str | None) -> str:
     ratios = np.array([len(text) / (tags + 1) for _, tags, text in lines])
     # A line's own block is only a paragraph; what it belongs to is the block around it.
     around = [parser.parents[block] for (block, _, _), chosen in zip(lines, content_lines(ratios)) if chosen]
-    inside = content_region(parser.parents, around)
-    return "\n".join(text for block, _, text in lines if inside[block] or parser.in_article[block])
+    inside = content_region(parser.parents, parser.is_article, around)
+    return "\n".join(text for block, _, text in lines if inside[block])
 
 
 def extract_text(pages: DataFrame) -> DataFrame:

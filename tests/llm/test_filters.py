@@ -177,6 +177,24 @@ def test_main_text_ends_hidden_parts_where_they_end():
     assert main_text(f'<div><p class="ad">Buy<p>{long}<ul><li class="share">Share<li>Item</ul></div>') == f"{long}\nItem"
 
 
+def test_main_text_reads_names_as_a_whole():
+    long = "This paragraph has more than enough words in it to stand out as text on any page."
+    assert main_text(f'<article><header class="entry-header"><h1>Title</h1></header><p>{long}</p></article>') == f"Title\n{long}"
+    for names in ('class="navy"', 'id="social-history"', 'class="text-widget"', 'class="widget"'):
+        assert main_text(f"<article><div {names}><p>{long}</p></div></article>") == long
+    for names in ("comments", "comment-list", "related-links"):
+        assert main_text(f'<section class="{names}"><article><p>{long}</p></article></section>') == ""
+    assert main_text(f'<div class="site-footer"><p>{long}</p></div><div><p>{long}</p></div>') == long
+
+
+def test_main_text_is_where_the_text_is_dense(monkeypatch):
+    long = "This paragraph has more than enough words in it to stand out as text on any page."
+    page = f"<article><h1>Title</h1><div><p>{long}</p><p>{long}</p></div></article><div><article><p>More</p></article></div>"
+    assert main_text(page) == f"Title\n{long}\n{long}"
+    monkeypatch.setattr("riskloom.llm.html_text.content_lines", lambda ratios: ratios > 0)
+    assert main_text(page) == f"Title\n{long}\n{long}\nMore"
+
+
 def test_long_texts_are_scored_whole():
     text = "".join(chr(97 + i * i % 23) + " " * (i % 7 == 0) for i in range(toxicity.BYTES_AT_ONCE + 500)) + "rare end"
     buckets = np.unique(toxicity.gram_buckets(text))
