@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from riskloom.llm.labelled import fold
 from riskloom.llm.shingles import mix, word_hashes
-from riskloom.llm.tables import read
+from riskloom.llm.tables import freed_shuffles, read
 from riskloom.llm.token_ids import text_slices
 from riskloom.session import run_folder
 
@@ -213,10 +213,11 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     folder = run_folder(spark, "language_model")
-    count_words(training).write.parquet(f"{folder}/words")
-    counts = spark.read.parquet(f"{folder}/words")
-    total, types = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    weights = build_automaton(training, counts, total, types, folder)
+    with freed_shuffles(spark):
+        count_words(training).write.parquet(f"{folder}/words")
+        counts = spark.read.parquet(f"{folder}/words")
+        total, types = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+        weights = build_automaton(training, counts, total, types, folder)
     frequent = most_frequent(weights, LOOKED_UP)
     near = weights.where(frequent).drop("n").toArrow()
     keys, places = np.unique(near["key"].to_numpy().view(np.uint64), return_inverse=True)
