@@ -14,7 +14,7 @@ from riskloom.operators.aggregates import customer_aggregates, rfm_metrics
 from riskloom.plans import requests as rq
 from riskloom.plans import streams
 from riskloom.sources.models import ModelStore
-from riskloom.sources.tables import MODEL_RUN_SCHEMA, type_transactions
+from riskloom.sources.tables import MODEL_RUN_SCHEMA, RAW_TRANSACTION_SCHEMA, type_transactions
 from riskloom.streaming import transactions as stream_txn
 from riskloom.streaming.sinks import committed_batches, read_batches, write_batch_once
 from tests.compare import rows_of
@@ -91,6 +91,23 @@ def test_hourly_and_customer_features_follow_corrections(spark, odd_dir, scratch
     _same(stream_txn.customer_features(spark, target), want, ["CustomerId"])
 
 
+def _made_up_rows(spark, *rows):
+    """Made-up transactions of (id, batch number, customer, value), all at the same hour."""
+    raw = spark.createDataFrame(list(rows), "TransactionId string, n int, CustomerId string, Value double")
+    known = {"BatchId": F.concat(F.lit("BatchId_"), "n"), "Amount": F.col("Value"), "TransactionStartTime": F.lit("2025-03-01T10:05:00Z")}
+    filled = raw.withColumns(known)
+    return filled.select(*[(F.col(f.name) if f.name in filled.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+                           for f in RAW_TRANSACTION_SCHEMA])
+
+
+def test_a_correction_withdraws_the_row_it_replaces(spark):
+    added = _made_up_rows(spark, ("a", 1, "x", 1.0), ("a", 2, "x", 2.0), ("b", 5, "x", 3.0), ("c", 1, "x", 4.0))
+    arrived = _made_up_rows(spark, ("a", 3, "y", 7.0), ("b", 4, "y", 8.0), ("c", 1, "x", 4.0), ("d", 1, "y", 9.0))
+    changes = stream_txn.row_changes(arrived, added)
+    assert sorted((r.TransactionId, r.CustomerId, r.Value, r.sign) for r in changes.collect()) == [
+        ("a", "x", 2.0, -1), ("a", "y", 7.0, 1), ("d", "y", 9.0, 1)]
+
+
 def test_a_half_finished_attempt_is_never_read(spark, scratch_dir):
     """A made-up stop: the first attempt leaves complete files but no commit record."""
     root, batch = os.path.join(scratch_dir, "sink"), spark.range(5)
