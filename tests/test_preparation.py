@@ -102,6 +102,15 @@ def test_dedupe_prefers_later_batch_and_larger_amount(spark):
     assert got == {"t1": ("BatchId_10", 1.0), "t2": ("BatchId_3", 4.0), "t3": ("BatchId_1", 2.0)}
 
 
+def test_large_tables_are_deduplicated_in_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(cleaning, "ROWS_PER_TASK", 10)
+    df = spark.range(1000).selectExpr("cast(id % 900 as string) TransactionId", "concat('BatchId_', id) BatchId",
+                                      "cast(id as double) Amount", "cast(id as double) Value")
+    kept = cleaning.dedupe_transactions(df)
+    assert kept.rdd.getNumPartitions() == 100
+    assert sorted(r.Amount for r in kept.collect()) == list(range(100, 1000))
+
+
 def test_processed_job_writes_three_tables(spark, sf_small, scratch_dir):
     paths = prep.run_processed_transactions(spark, f"{sf_small}/transactions.parquet",
                                             os.path.join(scratch_dir, "out"))
