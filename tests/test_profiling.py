@@ -6,7 +6,7 @@ import math
 
 import pytest
 
-from riskloom.operators import profile
+from riskloom.operators import cleaning, profile
 from riskloom.plans import profiling as p
 from tests.compare import assert_same
 
@@ -104,3 +104,12 @@ def test_histogram_constant_column_widens(spark):
     rows = profile.histogram(df, ["x"], bins=4).orderBy("bin").collect()
     assert [r["count"] for r in rows] == [0, 0, 2, 0]
     assert rows[0].lower == 2.5 and math.isclose(rows[-1].upper, 3.5)
+
+
+def test_duplicates_of_large_tables_are_counted_in_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(cleaning, "ROWS_PER_TASK", 10)
+    df = spark.range(1000).selectExpr("nullif(cast(id % 500 as string), '0') TransactionId", "if(id < 600, double('NaN'), 1.0) Amount")
+    counts = profile.duplicate_counts(df)
+    assert "hashpartitioning(TransactionId" in (plan := counts._jdf.queryExecution().toString()) and ", 100), REPARTITION_BY_NUM" in plan
+    # ids 1 to 99 come twice with NaN, the others with two amounts; a missing id is no id
+    assert counts.first().asDict() == {"rows": 1000, "duplicate_rows": 100, "duplicate_rows_percent": 10.0, "duplicate_ids": 501}
