@@ -63,6 +63,8 @@ def test_ingest_upserts_and_survives_restart(spark, odd_dir, scratch_dir):
     _arrive(folders, 4, source)
     current = streams.run_ingest(spark, source, work)
     _same(current, cleaning.dedupe_transactions(raw), ["TransactionId"])
+    # the ids seen so far are in the table, not in the memory of long-running tasks
+    assert not os.path.exists(os.path.join(work, "checkpoint", "ingest", "state"))
     held = spark.read.parquet(os.path.join(work, "table", "quarantine"))
     assert held.count() == cleaning.split_quarantine(raw)[1].count()
 
