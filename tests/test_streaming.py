@@ -110,6 +110,16 @@ def test_a_correction_withdraws_the_row_it_replaces(spark):
         ("a", "x", 2.0, -1), ("a", "y", 7.0, 1), ("d", "y", 9.0, 1)]
 
 
+def test_a_customer_without_rows_left_has_no_features(spark, scratch_dir):
+    source, work = os.path.join(scratch_dir, "incoming"), os.path.join(scratch_dir, "work")
+    for rows in ([("a", 1, "x", 1.0), ("b", 1, "y", 2.0)], [("a", 2, "y", 5.0)]):
+        _made_up_rows(spark, *rows).write.mode("append").parquet(source)
+        target = streams.run_deltas(spark, source, work)
+    assert [(r.CustomerId, r.Monetary, r.Frequency) for r in stream_txn.customer_features(spark, target).collect()] == [("y", 7.0, 2)]
+    # the ids seen so far are in the log, not in the memory of long-running tasks
+    assert not os.path.exists(os.path.join(work, "checkpoint", "deltas", "state"))
+
+
 def test_a_half_finished_attempt_is_never_read(spark, scratch_dir):
     """A made-up stop: the first attempt leaves complete files but no commit record."""
     root, batch = os.path.join(scratch_dir, "sink"), spark.range(5)
