@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from riskloom.operators import aggregates as agg
 from riskloom.operators.joins import merge_transaction_features
 from riskloom.plans import customers
+from riskloom.sources import tables
 from tests.compare import assert_same
 
 CASES = [
@@ -128,3 +130,10 @@ def test_a_customer_with_many_rows_is_split_over_tasks(spark):
     finally:
         for name, value in before.items():
             spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
+def test_csv_files_hold_a_bounded_number_of_rows(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(tables, "ROWS_PER_CSV_FILE", 10)
+    path = tables.write_table(spark.range(25).coalesce(1), os.path.join(scratch_dir, "numbers"), fmt="csv")
+    assert len([name for name in os.listdir(path) if name.endswith(".csv")]) == 3
+    assert sorted(r.id for r in spark.read.options(**tables.CSV_OPTIONS).schema("id long").csv(path).collect()) == list(range(25))
