@@ -35,12 +35,14 @@ class WoEScorecard(Estimator, PersistentStage):
         features, label = self.getOrDefault("features"), self.getOrDefault("labelCol")
         if not features:
             raise ValueError("a scorecard needs at least one feature")
-        # Rows with the same categories are one weighted row of the regression.
         rows = df.where(F.col(label).isin(0, 1)).select(*(as_text(f).alias(f) for f in features), F.col(label).alias("label"))
+        # The table is read once: rows with the same categories are counted, and each count is one weighted row
+        # of the regression.
+        combined = rows.groupBy(*features, "label").agg(F.count("*").alias("copies")).checkpoint()
         woe = WoEEncoderModel()
-        woe.features, woe.table = features, smoothed_woe_table(rows, features, "label").checkpoint()
-        weighted = add_class_weights(rows, "label")
-        combined = weighted.groupBy(*features, "label").agg(F.sum("weight").alias("weight"))
+        woe.features = features
+        woe.table = smoothed_woe_table(combined, features, "label", copies="copies").checkpoint()
+        combined = add_class_weights(combined, "label", copies="copies").withColumn("weight", F.col("weight") * F.col("copies"))
         inputs = [f"{f}_woe" for f in features]
         points = VectorAssembler(inputCols=inputs, outputCol="features").transform(woe.transform(combined)) \
             .select("features", "label", "weight").checkpoint()

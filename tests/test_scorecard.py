@@ -42,6 +42,19 @@ def test_points_solve_the_regression_and_survive_saving(spark, scratch_dir):
     assert slope @ woe + coefficients / 0.5 == pytest.approx(np.zeros(2), abs=1e-2)
 
 
+def test_the_table_is_read_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def seen(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    frame = spark.createDataFrame(made_up_rows(4), "product string, channel int, is_high_risk int")
+    WoEScorecard(["product", "channel"]).fit(frame.mapInArrow(seen, frame.schema))
+    assert read.value == 800
+
+
 def test_a_loaded_card_scores_other_tables(spark, scratch_dir):
     frame = spark.createDataFrame(made_up_rows(3), "product string, channel int, is_high_risk int")
     model = WoEScorecard(["product", "channel"]).fit(frame)
