@@ -4,7 +4,8 @@ The last token of an encoded prefix depends on that prefix alone: it is the toke
 there and stays next to the last token of what comes before it.  Distinct words form a trie;
 a depth-first walk keeps the last token of every prefix on the path, so a prefix that many
 words share is worked out once.  Walking the words in sorted order visits the trie's nodes
-depth first without storing them.
+depth first without storing them.  The tokens that end at a byte come from an automaton over the
+vocabulary, which reads each byte once however long the tokens are.
 """
 
 from __future__ import annotations
@@ -47,7 +48,7 @@ class TrieEncoder:
         self.bytes = {i: token for token, i in self.ids.items()} | {i: t.encode() for t, i in self.special.items()}
         self.by_id = pa.array([self.bytes.get(i, b"") for i in range(max(self.bytes) + 1)], pa.binary())
         self.packed = {i: i.to_bytes(4, "little") for i in self.bytes}
-        self.longest = max(map(len, self.ids))
+        self.step, self.shorter, self.ending = self._automaton()
         self.rank: dict[tuple[int, int], int] = {}
         self.halves: dict[int, tuple[int, int, int]] = {}
         for rank, merge in enumerate(content["model"]["merges"]):
@@ -58,6 +59,34 @@ class TrieEncoder:
         self.stays: dict[tuple[int, int], bool] = {}
         self.cut_special = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
 
+    def _automaton(self) -> tuple[dict[int, int], list[int], list[tuple]]:
+        """States for the beginnings of tokens: steps by byte, the next shorter ending, and the tokens that end there.
+
+        A step is found under ``state << 8 | byte``; tokens come as (length, id), longest first.
+        """
+        step, came_from, own = {}, [(0, 0, 0)], {}
+        for token, i in self.ids.items():
+            state = 0
+            for depth, byte in enumerate(token, 1):
+                key = state << 8 | byte
+                if key not in step:
+                    step[key] = len(came_from)
+                    came_from.append((depth, state, byte))
+                state = step[key]
+            own[state] = (len(token), i)
+        shorter, ending = [0] * len(came_from), [()] * len(came_from)
+        for state in sorted(range(1, len(came_from)), key=lambda s: came_from[s][0]):
+            depth, parent, byte = came_from[state]
+            if depth > 1:
+                rest = shorter[parent]
+                while rest and rest << 8 | byte not in step:
+                    rest = shorter[rest]
+                shorter[state] = step.get(rest << 8 | byte, 0)
+            ending[state] = ending[shorter[state]]
+            if state in own:
+                ending[state] = (own[state], *ending[state])
+        return step, shorter, ending
+
     def _edge(self, token: int, side: int) -> Iterator[tuple[int, float]]:
         """Tokens that stood at one edge while ``token`` was built, with the rank that ended each."""
         until = float("inf")
@@ -79,21 +108,29 @@ class TrieEncoder:
 
     def encode_words(self, words: set[bytes]) -> dict[bytes, list[int]]:
         """Ids of every word, sharing the work on common prefixes."""
-        found, before, last = {}, b"", [-1]
-        ids, stay = self.ids, self.stay_apart
+        found, before, last, states = {}, b"", [-1], [0]
+        step, shorter, ending, stays = self.step, self.shorter, self.ending, self.stays
         for word in sorted(words):
             shared = 0
             for x, y in zip(before, word):
                 if x != y:
                     break
                 shared += 1
-            del last[shared + 1:]
-            for end in range(shared + 1, len(word) + 1):
-                for start in range(max(0, end - self.longest), end):
-                    token = ids.get(word[start:end])
-                    if token is not None and (start == 0 or stay(last[start], token)):
-                        last.append(token)
+            del last[shared + 1:], states[shared + 1:]
+            state = states[shared]
+            for end, byte in enumerate(word[shared:], shared + 1):
+                while (after := step.get(state << 8 | byte)) is None and state:
+                    state = shorter[state]
+                state = after or 0
+                states.append(state)
+                for length, token in ending[state]:
+                    if length == end:
+                        break
+                    left = last[end - length]
+                    apart = stays.get((left, token))
+                    if self.stay_apart(left, token) if apart is None else apart:
                         break
+                last.append(token)
             tokens, end = [], len(word)
             while end:
                 tokens.append(last[end])

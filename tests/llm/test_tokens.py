@@ -60,6 +60,22 @@ def test_trie_encodes_every_vocabulary_entry_and_text(library, texts):
     assert [np.frombuffer(x, dtype="<u4").tolist() for x in trie.encode_many(texts)] == expected(library, texts)
 
 
+def test_trie_reads_each_byte_about_once(library):
+    class Counted(dict):
+        lookups = 0
+
+        def get(self, *key):
+            Counted.lookups += 1
+            return super().get(*key)
+
+    trie = TrieEncoder(read_definition(tokenizer_file()))
+    trie.step, trie.ids = Counted(trie.step), Counted(trie.ids)
+    rng = random.Random(7)
+    word = "".join(rng.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(20_000))
+    assert trie.encode_words({word.encode()})[word.encode()] == library.encode(word, add_special_tokens=False).ids
+    assert Counted.lookups < 3 * len(word)
+
+
 def test_encode_and_decode_documents(spark, library, texts):
     rows = [*enumerate(texts), (None, None)]
     docs = spark.createDataFrame([(i, t, "x") for i, t in rows], "doc_id long, text string, ids string")
