@@ -6,10 +6,13 @@ text is cut at its spaces and only pieces not seen before go to the tokenizers l
 
 from __future__ import annotations
 
+import gc
 import os
 import re
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import lru_cache
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +30,18 @@ def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+@contextmanager
+def no_cycle_search() -> Iterator[None]:
+    """Python does not search for reference cycles inside, for steps that make millions of objects and no cycle."""
+    enabled = gc.isenabled()
+    gc.disable()
+    try:
+        yield
+    finally:
+        if enabled:
+            gc.enable()
+
+
 class PieceMemory:
     """Encodes texts as little-endian 32-bit ids, asking ``encode_many`` for each piece once.
 
@@ -45,6 +60,7 @@ class PieceMemory:
         """Keep only the pieces that repeat in the latest texts."""
         self.known = {piece: self.known[piece] for piece in self.repeated if piece in self.known}
 
+    @no_cycle_search()
     def encode(self, texts: pa.Array) -> pa.Array:
         """Ids of each text (null: none); new pieces of all of them are encoded together."""
         whole = texts.fill_null("").to_pylist()
@@ -55,17 +71,18 @@ class PieceMemory:
         later[starts[:-1]] = False
         pieces = cut.values.filter(pa.array(later)).dictionary_encode()
         distinct = pieces.dictionary.to_pylist()
-        self.repeated = [distinct[i] for i in np.flatnonzero(np.bincount(pieces.indices.to_numpy()) > 1)]
+        self.repeated = list(compress(distinct, (np.bincount(pieces.indices.to_numpy()) > 1).tolist()))
 
-        new = [piece for piece in distinct if piece not in self.known]
+        ids = list(map(self.known.get, distinct))
+        new = [piece for piece, known in zip(distinct, ids) if known is None]
         if len(self.known) + len(new) > KNOWN_PIECES:
             self.forget_rare()
-            new = [piece for piece in distinct if piece not in self.known]
         alone = [t if u else t.partition(" ")[0] for t, u in zip(whole, uncut)]
         found = self.encode_many(alone + [" " + piece for piece in new])
         self.known.update(zip(new, found[len(whole):]))
 
-        table = pa.array(found[:len(whole)] + [self.known[piece] for piece in distinct], pa.binary())
+        latest = iter(found[len(whole):])
+        table = pa.array(found[:len(whole)] + [next(latest) if known is None else known for known in ids], pa.binary())
         places = np.empty(len(later), dtype=np.int32)
         places[~later] = np.arange(len(whole))
         places[later] = pieces.indices.to_numpy() + len(whole)

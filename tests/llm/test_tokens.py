@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import gc
+import json
 import random
 import zlib
 
@@ -13,7 +15,7 @@ from tokenizers import Tokenizer
 from riskloom.llm.bpe import TrieEncoder, decode_documents, encode_documents, round_trip
 from riskloom.llm.packing import OpenSequences, cut_documents, pack
 from riskloom.llm.token_files import pack_numbers, read_token_files, unpack_numbers, with_starts, write_token_files
-from riskloom.llm.token_ids import encoder, read_definition, tokenizer_file
+from riskloom.llm.token_ids import PieceMemory, encoder, read_definition, tokenizer_file
 
 # Made-up texts with white space, scripts and special tokens in awkward places.
 TEXTS = ["", " ", "  ", "a", " a", "a  b", "a   b", "a \n b", "a\n \nb", "x \t\ty  ", "it's we'll don't", "the the there",
@@ -53,6 +55,21 @@ def test_a_full_memory_changes_no_result(library, texts, monkeypatch):
     assert set(found.known) <= set(found.repeated)
 
 
+def test_encoding_does_not_search_for_cycles():
+    searches = []
+    memory = PieceMemory(lambda texts: searches.append(gc.isenabled()) or [b""] * len(texts), [])
+    memory.encode(pa.array(["a b", None]))
+    assert searches == [False] and gc.isenabled()
+
+
+def test_special_tokens_of_letters_are_cut_out(library):
+    definition = json.loads(read_definition(tokenizer_file()))
+    definition["added_tokens"].append({**definition["added_tokens"][0], "id": 60_000, "content": "PAD"})
+    trie = TrieEncoder(json.dumps(definition))
+    (found,) = trie.encode_many(["thePADon"])
+    assert np.frombuffer(found, dtype="<u4").tolist() == [*expected(library, ["the"])[0], 60_000, *expected(library, ["on"])[0]]
+
+
 def test_trie_encodes_every_vocabulary_entry_and_text(library, texts):
     trie = TrieEncoder(read_definition(tokenizer_file()))
     words = trie.encode_words(set(trie.ids))
