@@ -11,6 +11,7 @@ vocabulary, which reads each byte once however long the tokens are.
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
@@ -26,6 +27,7 @@ from riskloom.llm.token_ids import PieceMemory, read_definition, text_slices, to
 
 # How byte-level tokenizers cut a text into words before merging.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+LETTERS = re.compile(" ?[A-Za-z]+")  # always a single word, and the most common one
 
 
 def byte_characters() -> dict[str, int]:
@@ -57,6 +59,7 @@ class TrieEncoder:
             self.rank[a, b] = rank
             self.halves.setdefault(vocabulary[left + right], (a, b, rank))
         self.stays: dict[tuple[int, int], bool] = {}
+        self.letters_stay = not any(map(LETTERS.fullmatch, self.special))  # no special token inside a run of letters
         self.cut_special = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
 
     def _automaton(self) -> tuple[dict[int, int], list[int], list[tuple]]:
@@ -143,6 +146,9 @@ class TrieEncoder:
         """Ids of each text as little-endian 32-bit bytes."""
         cut = []
         for text in texts:
+            if self.letters_stay and LETTERS.fullmatch(text):
+                cut.append([text.encode()])
+                continue
             parts = self.cut_special.split(text) if self.cut_special else [text]
             cut.append([w for part in parts for w in
                         ([part] if part in self.special else [x.encode() for x in WORDS.findall(part)])])
