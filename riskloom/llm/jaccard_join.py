@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from riskloom.llm.components import connected_components
 from riskloom.llm.shingles import SizeBands, mix, shingle_set, signatures
-from riskloom.llm.tables import read
+from riskloom.llm.tables import freed_shuffles, read
 from riskloom.session import run_folder
 
 BLOCK_MEMBERS = 1000
@@ -136,8 +136,9 @@ def with_leaders(names: DataFrame, folder: str) -> DataFrame:
     Leaders are written before they are joined back, so Spark can split a name that many sets share.
     """
     leader = F.min(F.when(F.col("native"), F.col("set_key"))).alias("leader")
-    (names.groupBy("name").agg(leader, F.count("*").alias("n")).where("leader is not null and n > 1").drop("n")
-     .write.parquet(f"{folder}/leaders"))
+    with freed_shuffles(names.sparkSession):  # all names are shuffled here and again in the join
+        (names.groupBy("name").agg(leader, F.count("*").alias("n")).where("leader is not null and n > 1").drop("n")
+         .write.parquet(f"{folder}/leaders"))
     leaders = names.sparkSession.read.parquet(f"{folder}/leaders")
     return names.join(leaders, "name").where("leader <> set_key").select("leader", "set_key").distinct()
 
@@ -160,7 +161,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
 
     (texts.select("text").mapInArrow(_named_ranges(words, percent), "name long, set_key long, native boolean")
      .write.parquet(f"{folder}/names"))
-    with_leaders(spark.read.parquet(f"{folder}/names"), folder).write.parquet(f"{folder}/met")
+    with freed_shuffles(spark):
+        with_leaders(spark.read.parquet(f"{folder}/names"), folder).write.parquet(f"{folder}/met")
     met = spark.read.parquet(f"{folder}/met")
     (met.groupBy("leader").count().withColumn("blocks", F.ceil((F.col("count") + 1) / BLOCK_MEMBERS).cast("int"))
      .write.parquet(f"{folder}/counts"))

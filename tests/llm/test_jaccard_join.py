@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import time
 
 import pytest
 
@@ -86,3 +87,16 @@ def test_a_name_of_many_sets_is_split_over_tasks(spark, tmp_path):
     finally:
         for name, value in before.items():
             spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
+def test_names_leave_no_shuffle_files_before_the_join(spark, tmp_path):
+    def shuffle_files():
+        files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return {name for name in (files.apply(i).getName() for i in range(files.size())) if name.startswith("shuffle_")}
+
+    before = shuffle_files()
+    with_leaders(spark.range(1000).selectExpr("id % 300 as name", "id as set_key", "true as native"), str(tmp_path))
+    until = time.monotonic() + 20  # executors delete the files a moment later
+    while (left := shuffle_files() - before) and time.monotonic() < until:
+        time.sleep(0.1)
+    assert not left
